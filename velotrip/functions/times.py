@@ -81,3 +81,44 @@ def with_departure(trips, text_col: str = "departure"):
 def timed_trips(trips, text_col: str = "departure"):
     """Trips with a readable departure time, with ``departure_ts``, ``day`` and ``month_key``."""
     return with_departure(trips, text_col).where(F.col("departure_ts").isNotNull())
+
+
+def hour_of(ts: Column) -> Column:
+    """Wall-clock hour 0-23 of a ``timestamp_ntz``."""
+    return F.hour(ts).cast("int")
+
+
+def iso_weekday(ts: Column) -> Column:
+    """ISO weekday of a timestamp's date: 1 for Monday to 7 for Sunday."""
+    return ((F.dayofweek(ts) + 5) % 7 + 1).cast("int")
+
+
+def days_in_month(month: Column) -> Column:
+    """Number of calendar days of a ``yyyy-MM`` month."""
+    first = F.to_date(F.concat(month, F.lit("-01")))
+    return F.dayofmonth(F.last_day(first))
+
+
+def wall_seconds(ts: Column) -> Column:
+    """Whole seconds from 1970-01-01 00:00 to a wall-clock ``timestamp_ntz``, with no zone involved."""
+    return (
+        F.unix_date(ts.cast("date")).cast("long") * 86400
+        + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    )
+
+
+def wall_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock ``timestamp_ntz``."""
+    fraction = F.pmod(F.unix_micros(ts.cast("timestamp")), F.lit(1_000_000))
+    return wall_seconds(ts) * 1_000_000 + fraction
+
+
+def from_wall_seconds(seconds: Column) -> Column:
+    """The wall-clock ``timestamp_ntz`` ``seconds`` after 1970-01-01 00:00."""
+    days = F.floor(seconds / 86400)
+    day = F.date_from_unix_date(days.cast("int"))
+    rest = seconds - days * 86400
+    return F.make_timestamp_ntz(
+        F.year(day), F.month(day), F.dayofmonth(day),
+        F.floor(rest / 3600), F.floor(F.pmod(rest, F.lit(3600)) / 60), F.pmod(rest, F.lit(60)),
+    )
