@@ -11,7 +11,9 @@ from velotrip.functions.arrivals import (
 from velotrip.functions.times import wall_micros
 from velotrip.sources.raw_zone import latest_versions
 
-_N = F.count(F.lit(1))
+
+def _n():
+    return F.count(F.lit(1))
 
 
 def decode_arrivals(events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -50,7 +52,7 @@ def event_redeliveries(events: DataFrame) -> DataFrame:
     return (
         events.groupBy("message_id")
         .agg(
-            _N.alias("deliveries"),
+            _n().alias("deliveries"),
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
         )

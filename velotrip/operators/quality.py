@@ -9,7 +9,10 @@ from velotrip.functions.times import parse_status, parse_wall_clock
 from velotrip.operators.joins import join_lookup
 from velotrip.sources.raw_zone import name_month
 
-_N = F.count(F.lit(1))
+
+def _n():
+    return F.count(F.lit(1))
+
 
 # Trip columns that identify a trip apart from the line it was written on.
 TRIP_VALUE_COLUMNS = [
@@ -35,7 +38,7 @@ def parse_time_strict(trips: DataFrame, files: DataFrame) -> DataFrame:
     """Per landed file with rows: rows, missing and invalid departures, and whether it passed."""
     status = departure_status(trips.select("file_id", "departure"))
     per_file = status.groupBy("file_id").agg(
-        _N.alias("rows"),
+        _n().alias("rows"),
         F.count(F.when(F.col("status") == "missing", 1)).alias("missing"),
         F.count(F.when(F.col("status") == "invalid", 1)).alias("invalid"),
     )
@@ -64,7 +67,7 @@ def trip_copies(trips: DataFrame) -> DataFrame:
     copy detection needs.
     """
     return trips.groupBy("file_id", *TRIP_VALUE_COLUMNS).agg(
-        F.min("line_no").alias("line_no"), _N.alias("copies")
+        F.min("line_no").alias("line_no"), _n().alias("copies")
     )
 
 
@@ -90,7 +93,7 @@ def trip_quality_report(trips: DataFrame) -> DataFrame:
         return c.isNull() | F.isnan(c)
 
     per_file = trips.withColumn("_s", status).groupBy("file_id").agg(
-        _N.alias("rows"),
+        _n().alias("rows"),
         F.count(F.when(F.col("_s") == "missing", 1)).alias("missing_departure"),
         F.count(F.when(F.col("_s") == "invalid", 1)).alias("invalid_departure"),
         F.count(F.when(dur == 0, 1)).alias("zero_duration"),
@@ -98,10 +101,10 @@ def trip_quality_report(trips: DataFrame) -> DataFrame:
         F.count(F.when(missing(dist), 1)).alias("missing_distance"),
         F.count(F.when(missing(temp), 1)).alias("missing_temperature"),
     )
-    distinct_rows = trips.groupBy("file_id", "line_no", *TRIP_VALUE_COLUMNS).agg(_N.alias("_c"))
-    distinct_trips = distinct_rows.groupBy("file_id", *TRIP_VALUE_COLUMNS).agg(_N.alias("_r"))
+    distinct_rows = trips.groupBy("file_id", "line_no", *TRIP_VALUE_COLUMNS).agg(_n().alias("_c"))
+    distinct_trips = distinct_rows.groupBy("file_id", *TRIP_VALUE_COLUMNS).agg(_n().alias("_r"))
     per_file_distinct = distinct_trips.groupBy("file_id").agg(
-        F.sum("_r").alias("_rows_distinct"), _N.alias("_trips_distinct")
+        F.sum("_r").alias("_rows_distinct"), _n().alias("_trips_distinct")
     )
     return per_file.join(per_file_distinct, "file_id").select(
         "file_id", "rows", "missing_departure", "invalid_departure", "zero_duration",
@@ -123,7 +126,7 @@ def late_rows(trips: DataFrame, files: DataFrame) -> DataFrame:
     return (
         joined.where(month != F.col("file_month"))
         .groupBy("file_id", "object_key", "file_month")
-        .agg(_N.alias("late_rows"), F.min("ts").alias("earliest_departure"))
+        .agg(_n().alias("late_rows"), F.min("ts").alias("earliest_departure"))
     )
 
 
@@ -133,7 +136,7 @@ def redelivered_keys(files: DataFrame) -> DataFrame:
     return (
         files.groupBy("bucket", "object_key")
         .agg(
-            _N.alias("versions"),
+            _n().alias("versions"),
             F.min("modified_at").alias("first_modified_at"),
             F.max("modified_at").alias("last_modified_at"),
             newest.alias("current_file_id"),

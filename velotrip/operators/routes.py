@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from velotrip.functions.times import timed_trips
 
-_N = F.count(F.lit(1))
+
+def _n():
+    return F.count(F.lit(1))
 
 
 def route_counts(trips: DataFrame) -> DataFrame:
@@ -15,7 +17,7 @@ def route_counts(trips: DataFrame) -> DataFrame:
     return (
         timed_trips(trips)
         .groupBy("month_key", "departure_id", "return_id")
-        .agg(_N.alias("trips"))
+        .agg(_n().alias("trips"))
     )
 
 
@@ -32,7 +34,7 @@ def top_routes_per_month(trips: DataFrame, k: int = 10) -> DataFrame:
     per month and task before the window's shuffle (window group limit).
     """
     counts = _known_routes(trips).groupBy("month_key", "departure_id", "return_id").agg(
-        _N.alias("trips")
+        _n().alias("trips")
     )
     w = Window.partitionBy("month_key").orderBy(F.desc("trips"))
     return (
@@ -61,7 +63,7 @@ def route_heavy_hitters(trips: DataFrame, min_share: float = 0.01, slack: float
     allows; the reported counts are exact.
     """
     counts = _known_routes(trips).groupBy("month_key", "departure_id", "return_id").agg(
-        _N.alias("c")
+        _n().alias("c")
     )
     n = F.sum("c").over(Window.partitionBy("month_key"))
     return (

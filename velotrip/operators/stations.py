@@ -18,7 +18,9 @@ from velotrip.functions.times import (
 )
 from velotrip.operators.joins import join_lookup
 
-_N = F.count(F.lit(1))
+
+def _n():
+    return F.count(F.lit(1))
 
 
 def _departures(trips: DataFrame) -> DataFrame:
@@ -31,7 +33,7 @@ def hourly_profile(trips: DataFrame) -> DataFrame:
     return (
         _departures(trips)
         .groupBy("departure_id", hour_of(F.col("departure_ts")).alias("hour"))
-        .agg(_N.alias("departures"))
+        .agg(_n().alias("departures"))
     )
 
 
@@ -41,14 +43,14 @@ def round_trip_share(trips: DataFrame) -> DataFrame:
     return (
         trips.where(F.col("departure_id").isNotNull())
         .groupBy("departure_id")
-        .agg(_N.alias("trips"), F.count(F.when(same, 1)).alias("round_trips"))
+        .agg(_n().alias("trips"), F.count(F.when(same, 1)).alias("round_trips"))
         .withColumn("share", F.col("round_trips") / F.col("trips"))
     )
 
 
 def station_days(trips: DataFrame) -> DataFrame:
     """Departures per (departure_id, day)."""
-    return _departures(trips).groupBy("departure_id", "day").agg(_N.alias("departures"))
+    return _departures(trips).groupBy("departure_id", "day").agg(_n().alias("departures"))
 
 
 def busiest_day_per_station(trips: DataFrame) -> DataFrame:
@@ -86,7 +88,7 @@ def heavy_stations(trips: DataFrame, min_share: float = 0.01) -> DataFrame:
     The total is a sum over the per-station counts (one row per station).
     """
     counts = trips.where(F.col("departure_id").isNotNull()).groupBy("departure_id").agg(
-        _N.alias("departures")
+        _n().alias("departures")
     )
     total = F.sum("departures").over(Window.partitionBy())
     return (
@@ -97,7 +99,7 @@ def heavy_stations(trips: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 def station_rank_by_month(trips: DataFrame) -> DataFrame:
     """Dense rank of departure stations by trips started per month, with monthly share."""
-    counts = _departures(trips).groupBy("month_key", "departure_id").agg(_N.alias("departures"))
+    counts = _departures(trips).groupBy("month_key", "departure_id").agg(_n().alias("departures"))
     by_month = Window.partitionBy("month_key")
     return counts.select(
         "month_key", "departure_id", "departures",
@@ -108,7 +110,7 @@ def station_rank_by_month(trips: DataFrame) -> DataFrame:
 
 def district_demand(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Departures per district and month; unknown or missing stations have district null."""
-    per_station = timed_trips(trips).groupBy("month_key", "departure_id").agg(_N.alias("n"))
+    per_station = timed_trips(trips).groupBy("month_key", "departure_id").agg(_n().alias("n"))
     lookup = stations.select(F.col("station_id").alias("departure_id"), "district")
     return (
         join_lookup(per_station, lookup, "departure_id", "left")
@@ -131,7 +133,7 @@ def _stations_by_month(stations: DataFrame, months: list[str]) -> DataFrame:
 
 def station_utilization(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Departures per dock and day for each directory station with docks and each month."""
-    counts = _departures(trips).groupBy("month_key", "departure_id").agg(_N.alias("departures"))
+    counts = _departures(trips).groupBy("month_key", "departure_id").agg(_n().alias("departures"))
     months = _month_keys(counts)
     docked = stations.where(F.col("capacity") > 0).select("station_id", "capacity")
     grid = _stations_by_month(docked, months)
@@ -148,7 +150,7 @@ def station_utilization(trips: DataFrame, stations: DataFrame) -> DataFrame:
 def idle_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Directory stations with no departure in a month that has departures."""
     timed = timed_trips(trips)
-    months = _month_keys(timed.groupBy("month_key").agg(_N))
+    months = _month_keys(timed.groupBy("month_key").agg(_n()))
     active = timed.where(F.col("departure_id").isNotNull()).select(
         "month_key", F.col("departure_id").alias("station_id")
     ).distinct()
@@ -162,10 +164,10 @@ def unknown_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Ids used in trips but absent from the directory, with departures and returns."""
     deps = trips.where(F.col("departure_id").isNotNull()).groupBy(
         F.col("departure_id").alias("station_id")
-    ).agg(_N.alias("departures"), F.lit(0).cast("bigint").alias("returns"))
+    ).agg(_n().alias("departures"), F.lit(0).cast("bigint").alias("returns"))
     rets = trips.where(F.col("return_id").isNotNull()).groupBy(
         F.col("return_id").alias("station_id")
-    ).agg(F.lit(0).cast("bigint").alias("departures"), _N.alias("returns"))
+    ).agg(F.lit(0).cast("bigint").alias("departures"), _n().alias("returns"))
     both = deps.unionByName(rets).groupBy("station_id").agg(
         F.sum("departures").alias("departures"), F.sum("returns").alias("returns")
     )
@@ -181,7 +183,7 @@ def station_name_mismatch(trips: DataFrame, stations: DataFrame) -> DataFrame:
     def side(id_col, name_col):
         return trips.where(F.col(id_col).isNotNull() & F.col(name_col).isNotNull()).groupBy(
             F.col(id_col).alias("station_id"), F.col(name_col).alias("written_name")
-        ).agg(_N.alias("uses"))
+        ).agg(_n().alias("uses"))
 
     pairs = side("departure_id", "departure_name").unionByName(side("return_id", "return_name"))
     pairs = pairs.groupBy("station_id", "written_name").agg(F.sum("uses").alias("uses"))
@@ -206,10 +208,10 @@ def station_daily_counts(trips: DataFrame) -> DataFrame:
     ret_day = parse_wall_clock(F.col("return_time")).cast("date")
     deps = trips.where(dep_day.isNotNull()).groupBy(
         dep_day.alias("day"), F.col("departure_id").alias("station_id")
-    ).agg(_N.alias("departures"), F.lit(0).cast("bigint").alias("returns"))
+    ).agg(_n().alias("departures"), F.lit(0).cast("bigint").alias("returns"))
     rets = trips.where(ret_day.isNotNull()).groupBy(
         ret_day.alias("day"), F.col("return_id").alias("station_id")
-    ).agg(F.lit(0).cast("bigint").alias("departures"), _N.alias("returns"))
+    ).agg(F.lit(0).cast("bigint").alias("departures"), _n().alias("returns"))
     return deps.unionByName(rets).groupBy("day", "station_id").agg(
         F.sum("departures").alias("departures"), F.sum("returns").alias("returns")
     )
@@ -235,7 +237,7 @@ def station_sliding_window_counts(trips: DataFrame, length_min: int = 60, step_m
     step_s = step_min * 60
     per = length_min // step_min
     slot = F.floor(wall_seconds(F.col("departure_ts")) / step_s) * step_s
-    slots = _departures(trips).groupBy("departure_id", slot.alias("_slot")).agg(_N.alias("n"))
+    slots = _departures(trips).groupBy("departure_id", slot.alias("_slot")).agg(_n().alias("n"))
     starts = F.transform(F.sequence(F.lit(0), F.lit(per - 1)), lambda k: F.col("_slot") - k * step_s)
     return (
         slots.select("departure_id", "n", F.explode(starts).alias("_start"))
