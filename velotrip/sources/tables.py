@@ -38,3 +38,16 @@ def raw_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "daily_metrics")
+
+
+# Declared schemas of the input tables, for readers that must not infer
+# (streaming sources).
+TRIPS_SCHEMA = (
+    "file_id BIGINT, line_no BIGINT, departure STRING, return_time STRING, "
+    "departure_id BIGINT, departure_name STRING, return_id BIGINT, return_name STRING, "
+    "distance_m DOUBLE, duration_s DOUBLE, air_temp_c DOUBLE"
+)
+ARRIVAL_EVENTS_SCHEMA = "message_id STRING, received_at TIMESTAMP_NTZ, body STRING"
+LANDED_FILES_SCHEMA = (
+    "file_id BIGINT, bucket STRING, object_key STRING, modified_at TIMESTAMP_NTZ, header STRING"
+)
