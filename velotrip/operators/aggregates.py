@@ -160,14 +160,32 @@ def nearest_rank(values: DataFrame, group: str, value: str, ps: dict[str, float]
 
 
 def trip_percentiles_exact(trips: DataFrame) -> DataFrame:
-    """Exact median and 90th percentile (nearest rank) of distance and duration per month."""
-    timed = timed_trips(trips).select("month_key", "distance_m", "duration_s")
+    """Exact median and 90th percentile (nearest rank) of distance and duration per month.
+
+    Both measures come from one scan: each trip yields a (measure, value)
+    pair per measure, and the ranking runs per (month, measure).
+    """
+    timed = timed_trips(trips)
     months = timed.select("month_key").distinct()
-    parts = []
-    for measure, label in (("distance_m", "distance"), ("duration_s", "duration")):
-        vals = timed.select("month_key", clean(F.col(measure)).alias("v")).where(F.col("v").isNotNull())
-        parts.append(nearest_rank(vals, "month_key", "v", {f"{label}_p50": 0.5, f"{label}_p90": 0.9}))
-    return months.join(parts[0], "month_key", "left").join(parts[1], "month_key", "left")
+    pairs = F.array(
+        F.struct(F.lit("distance").alias("m"), clean(F.col("distance_m")).alias("v")),
+        F.struct(F.lit("duration").alias("m"), clean(F.col("duration_s")).alias("v")),
+    )
+    vals = (
+        timed.select(F.col("month_key"), F.explode(pairs).alias("_p"))
+        .select(F.concat_ws("|", "month_key", "_p.m").alias("g"), F.col("_p.v").alias("v"))
+        .where(F.col("v").isNotNull())
+    )
+    ranked = nearest_rank(vals, "g", "v", {"p50": 0.5, "p90": 0.9})
+    split = ranked.select(
+        F.substring_index("g", "|", 1).alias("month_key"),
+        F.substring_index("g", "|", -1).alias("m"), "p50", "p90",
+    )
+    wide = split.groupBy("month_key").agg(
+        *[F.max(F.when(F.col("m") == m, F.col(p))).alias(f"{m}_{p}")
+          for m in ("distance", "duration") for p in ("p50", "p90")]
+    )
+    return months.join(wide, "month_key", "left")
 
 
 def duration_quantiles_approx(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -81,10 +81,11 @@ def dedup_trips(trips: DataFrame) -> DataFrame:
 def trip_quality_report(trips: DataFrame) -> DataFrame:
     """Per file: rows, time defects, zero and negative values, missing measures, repeats.
 
-    Repeats are counted from two successive aggregates: distinct rows (all
-    columns), then distinct rows ignoring line_no, each step combining its
-    input first, so the file-level counts never require a whole file in one
-    group.
+    One scan of the trips: rows are first counted per distinct row (all
+    columns), then per distinct trip (all columns but line_no); every
+    per-file count is a weighted sum over those groups, so a file's rows
+    never have to meet in one task.  Spark's grouping treats null as equal to
+    null and NaN as equal to NaN, as repeat detection needs.
     """
     status = parse_status(F.col("departure"), parse_wall_clock(F.col("departure")))
     dist, dur, temp = F.col("distance_m"), F.col("duration_s"), F.col("air_temp_c")
@@ -92,25 +93,30 @@ def trip_quality_report(trips: DataFrame) -> DataFrame:
     def missing(c):
         return c.isNull() | F.isnan(c)
 
-    per_file = trips.withColumn("_s", status).groupBy("file_id").agg(
-        _n().alias("rows"),
-        F.count(F.when(F.col("_s") == "missing", 1)).alias("missing_departure"),
-        F.count(F.when(F.col("_s") == "invalid", 1)).alias("invalid_departure"),
-        F.count(F.when(dur == 0, 1)).alias("zero_duration"),
-        F.count(F.when((dist < 0) | (dur < 0), 1)).alias("negative_values"),
-        F.count(F.when(missing(dist), 1)).alias("missing_distance"),
-        F.count(F.when(missing(temp), 1)).alias("missing_temperature"),
-    )
     distinct_rows = trips.groupBy("file_id", "line_no", *TRIP_VALUE_COLUMNS).agg(_n().alias("_c"))
-    distinct_trips = distinct_rows.groupBy("file_id", *TRIP_VALUE_COLUMNS).agg(_n().alias("_r"))
-    per_file_distinct = distinct_trips.groupBy("file_id").agg(
-        F.sum("_r").alias("_rows_distinct"), _n().alias("_trips_distinct")
+    trips_groups = distinct_rows.groupBy("file_id", *TRIP_VALUE_COLUMNS).agg(
+        F.sum("_c").alias("_rows"), _n().alias("_distinct_rows")
     )
-    return per_file.join(per_file_distinct, "file_id").select(
+
+    def weighted(cond):
+        return F.sum(F.when(cond, F.col("_rows")).otherwise(F.lit(0)))
+
+    s = F.col("_s")
+    return trips_groups.withColumn("_s", status).groupBy("file_id").agg(
+        F.sum("_rows").alias("rows"),
+        weighted(s == "missing").alias("missing_departure"),
+        weighted(s == "invalid").alias("invalid_departure"),
+        weighted(dur == 0).alias("zero_duration"),
+        weighted((dist < 0) | (dur < 0)).alias("negative_values"),
+        weighted(missing(dist)).alias("missing_distance"),
+        weighted(missing(temp)).alias("missing_temperature"),
+        F.sum("_distinct_rows").alias("_dr"),
+        _n().alias("_dt"),
+    ).select(
         "file_id", "rows", "missing_departure", "invalid_departure", "zero_duration",
         "negative_values", "missing_distance", "missing_temperature",
-        (F.col("rows") - F.col("_rows_distinct")).alias("exact_repeats"),
-        (F.col("_rows_distinct") - F.col("_trips_distinct")).alias("trip_copies"),
+        (F.col("rows") - F.col("_dr")).alias("exact_repeats"),
+        (F.col("_dr") - F.col("_dt")).alias("trip_copies"),
     )
 
 

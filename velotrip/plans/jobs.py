@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from velotrip.operators import events as E
@@ -46,7 +46,10 @@ def split_dumps(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict:
     ``<out_dir>/quarantine``.  Rerunning replaces the written months.
     Returns the paths and the dropped count.
     """
-    recs = D.split_records(lines)
+    counter = Observation("monthly_split")
+    recs = D.split_records(lines).observe(
+        counter, F.count(F.when(F.col("departure_ts").isNull(), 1)).alias("dropped")
+    )
     timed = recs.where(F.col("departure_ts").isNotNull())
     rows = timed.select(
         F.col("departure_ts").alias("departure"),
@@ -57,7 +60,7 @@ def split_dumps(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict:
     out.write_month_partitions(rows, months_path)
     quarantine_path = os.path.join(out_dir, "quarantine")
     out.write_table(D.rejected_lines(lines), quarantine_path)
-    dropped = recs.where(F.col("departure_ts").isNull()).count()
+    dropped = counter.get["dropped"]
     log.info("monthly split: %d records dropped for missing or unreadable time", dropped)
     return {"months": months_path, "quarantine": quarantine_path, "dropped": dropped}
 
@@ -154,7 +157,7 @@ def ingest_raw_zone(spark: SparkSession, data_dir: str, zone_path: str) -> DataF
     trips = T.trips(spark, data_dir)
     rows = zone_rows(objects, trips).select(*TRIP_COLUMNS, "object_key", "month_key")
     out.write_month_partitions(rows, zone_path, fmt="parquet")
-    counts = trips.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
+    counts = spark.read.parquet(zone_path).groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
     return objects.join(counts, "file_id", "left").select(
         "object_key", "file_id", "month_key", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
     )
