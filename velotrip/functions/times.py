@@ -41,17 +41,13 @@ def is_missing(text: Column) -> Column:
 def parse_wall_clock(text: Column) -> Column:
     """Lenient parse: the wall-clock ``timestamp_ntz`` of ISO text, else null.
 
-    The date and time parts are cut out by pattern and cast without any zone,
-    so an impossible calendar date gives null instead of rolling over.
+    One pattern test admits only the ISO layouts above; the cast to
+    ``timestamp_ntz`` then reads date, time and fraction, drops any offset
+    without applying it, and gives null for an impossible calendar date or
+    time (``2019-02-30``, ``25:00:00``) instead of rolling it over.  A bare
+    date means midnight.
     """
-    date_part = F.regexp_extract(text, ISO_DATETIME, 1)
-    time_part = F.regexp_extract(text, ISO_DATETIME, 2)
-    local = F.concat_ws(
-        " ", date_part, F.when(time_part == "", F.lit("00:00:00")).otherwise(time_part)
-    )
-    return F.when(
-        text.isNotNull() & text.rlike(ISO_DATETIME), local.try_cast("timestamp_ntz")
-    )
+    return F.when(text.rlike(ISO_DATETIME), text.try_cast("timestamp_ntz"))
 
 
 def parse_status(text: Column, parsed: Column) -> Column:
