@@ -117,13 +117,18 @@ def dump_to_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     target = _target(spark, out_dir, "dump_to_metrics")
     lines = T.raw_lines(spark, data_dir)
-    recs = D.split_records(lines).where(F.col("departure_ts").isNotNull())
+    # Parsed once and materialised in the shared folder: three outputs read it.
+    classified = D.split_records_with_rejects(lines).checkpoint(eager=True)
+    out.write_table(
+        classified.where(F.col("status") != "record").select("file_name", "line_no", F.col("status").alias("reason")),
+        os.path.join(target, "quarantine"),
+    )
+    recs = classified.where((F.col("status") == "record") & F.col("departure_ts").isNotNull())
     ok = D.measure_ok(F.col("distance_text")) & D.measure_ok(F.col("duration_text")) & D.measure_ok(
         F.col("temperature_text")
     )
     bad = recs.where(~ok).select("file_name", "line_no", "distance_text", "duration_text", "temperature_text")
     out.write_table(bad, os.path.join(target, "measure_quarantine"))
-    out.write_table(D.rejected_lines(lines), os.path.join(target, "quarantine"))
     rows = recs.where(ok).select(
         F.col("departure_ts").alias("departure"),
         D.measure_value(F.col("distance_text")).alias("distance_m"),
