@@ -1,5 +1,7 @@
 """Every report with reference SQL returns the same rows as DuckDB does on the same tables."""
 
+import inspect
+
 import pytest
 
 from compare import duck, same_rows
@@ -13,7 +15,10 @@ CASES = sorted(
 
 
 def _query(name):
-    return getattr(reports, name, None) or getattr(jobs, name)
+    fn = getattr(reports, name, None) or getattr(jobs, name)
+    if "clock" in inspect.signature(fn).parameters:
+        return lambda spark, data_dir: fn(spark, data_dir, clock=report_sql.PROCESSED_AT)
+    return fn
 
 
 @pytest.mark.parametrize("name", CASES)
@@ -28,7 +33,8 @@ def test_matches_reference(spark, sf_dir, name):
 
 
 @pytest.mark.parametrize("name", ["daily_stats", "trip_count", "departure_counts", "route_counts",
-                                  "trip_quality_report", "station_name_mismatch", "parse_time_strict"])
+                                  "trip_quality_report", "station_name_mismatch", "parse_time_strict",
+                                  "daily_metrics_load", "metrics_upsert"])
 def test_matches_reference_on_odd_rows(spark, odd_dir, name):
     result = _query(name)(spark, odd_dir)
     got = [tuple(r) for r in result.collect()]

@@ -33,3 +33,22 @@ def round2_decimal(value: Column) -> Column:
     finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
     text = F.translate(F.format_number(value, 2), ",", "")
     return F.when(finite, text.try_cast("decimal(18,2)"))
+
+
+# Exact sums: measures are added as decimals with six places, so a mean does
+# not depend on the order in which partitions are combined.
+EXACT_SUM_TYPE = "decimal(38,6)"
+
+
+def exact_avg(value: Column) -> Column:
+    """Mean of a measure whose sum is exact and independent of summation order.
+
+    The values (NaN already removed) are summed as ``decimal(38,6)``; the sum
+    is turned into the nearest double through its decimal text and divided
+    by the count once.  Two runs, or two engines, over the same rows give the
+    same double, so rounding a mean that lies on a half-cent never flips
+    between runs.  Values beyond 10^32 in magnitude are outside the type and
+    are left out.
+    """
+    dec = value.try_cast(EXACT_SUM_TYPE)
+    return F.sum(dec).cast("string").cast("double") / F.count(dec)

@@ -11,18 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velotrip.functions.measures import clean, speed_kmh
+from velotrip.functions.measures import clean, exact_avg, speed_kmh
 from velotrip.functions.times import (
     hour_of, iso_weekday, timed_trips, with_departure,
 )
 
 
 def _means(prefix: str = "avg_"):
+    """Mean distance, duration, per-trip speed and temperature.
+
+    The three measures are written with few decimals, so their means can land
+    exactly on a half-cent; they are summed exactly (``exact_avg``) to keep
+    the rounded items stable.  Speeds are quotients and averaged as doubles.
+    """
     return [
-        F.avg(clean(F.col("distance_m"))).alias(f"{prefix}distance"),
-        F.avg(clean(F.col("duration_s"))).alias(f"{prefix}duration"),
+        exact_avg(clean(F.col("distance_m"))).alias(f"{prefix}distance"),
+        exact_avg(clean(F.col("duration_s"))).alias(f"{prefix}duration"),
         F.avg(speed_kmh(F.col("distance_m"), F.col("duration_s"))).alias(f"{prefix}speed"),
-        F.avg(clean(F.col("air_temp_c"))).alias(f"{prefix}temp"),
+        exact_avg(clean(F.col("air_temp_c"))).alias(f"{prefix}temp"),
     ]
 
 

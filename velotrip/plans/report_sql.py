@@ -29,6 +29,12 @@ def _clean(c: str) -> str:
     return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
 
 
+def _exact_avg(c: str) -> str:
+    """Mean from an exact decimal sum, turned into a double through its text."""
+    d = f"TRY_CAST({_clean(c)} AS DECIMAL(38,6))"
+    return f"(CAST(CAST(sum({d}) AS VARCHAR) AS DOUBLE) / count({d}))"
+
+
 _SPEED = (
     "CASE WHEN distance_m IS NULL OR isnan(distance_m) OR duration_s IS NULL OR isnan(duration_s) "
     "OR duration_s = 0 THEN NULL ELSE distance_m / duration_s * 3.6 END"
@@ -50,14 +56,14 @@ TRIP_COUNT_SQL = f"WITH {_T} SELECT month_key, count(*) AS trips FROM t GROUP BY
 TRIP_SPEED_SQL = f"SELECT file_id, line_no, {_SPEED} AS speed_kmh FROM trips"
 
 DAILY_STATS_SQL = f"""WITH {_TT}
-SELECT day AS date, avg({_clean('distance_m')}) AS avg_distance, avg({_clean('duration_s')}) AS avg_duration,
-       avg({_SPEED}) AS avg_speed, avg({_clean('air_temp_c')}) AS avg_temp
+SELECT day AS date, {_exact_avg('distance_m')} AS avg_distance, {_exact_avg('duration_s')} AS avg_duration,
+       avg({_SPEED}) AS avg_speed, {_exact_avg('air_temp_c')} AS avg_temp
 FROM tt GROUP BY 1"""
 
 MONTHLY_STATS_SQL = f"""WITH {_TT}
-SELECT month_key, count(*) AS trips, avg({_clean('distance_m')}) AS avg_distance,
-       avg({_clean('duration_s')}) AS avg_duration, avg({_SPEED}) AS avg_speed,
-       avg({_clean('air_temp_c')}) AS avg_temp
+SELECT month_key, count(*) AS trips, {_exact_avg('distance_m')} AS avg_distance,
+       {_exact_avg('duration_s')} AS avg_duration, avg({_SPEED}) AS avg_speed,
+       {_exact_avg('air_temp_c')} AS avg_temp
 FROM tt GROUP BY 1"""
 
 STATS_ROLLUP_SQL = f"""WITH {_TT}
@@ -285,3 +291,57 @@ UNION ALL SELECT 'return', return_name, count(*) FROM m GROUP BY 2"""
 STATION_POPULARITY_ALL_MONTHS_SQL = f"""WITH {_ZONE}
 SELECT month_key, 'departure' AS side, departure_name AS station_name, count(*) AS trips FROM zone GROUP BY 1, 3
 UNION ALL SELECT month_key, 'return', return_name, count(*) FROM zone GROUP BY 1, 3"""
+
+# Processing time written by the reference SQL of clock-dependent jobs; tests
+# run those jobs with this clock.
+PROCESSED_AT = "2021-06-01T00:00:00"
+
+
+def _round2(c: str) -> str:
+    return f"CAST(printf('%.2f', {c}) AS DECIMAL(18,2))"
+
+
+def _items(day_means: str) -> str:
+    return (
+        f"SELECT strftime(date, '%Y-%m-%d') AS item_date, 'DailyAgg' AS item_type, "
+        f"{_round2('avg_distance')} AS avg_distance, {_round2('avg_duration')} AS avg_duration, "
+        f"{_round2('avg_speed')} AS avg_speed, {_round2('avg_temp')} AS avg_temp, "
+        f"'{PROCESSED_AT}' AS processed_at FROM ({day_means})"
+    )
+
+
+_DAILY_MEANS = f"""WITH {_TT}
+SELECT day AS date, {_exact_avg('distance_m')} AS avg_distance, {_exact_avg('duration_s')} AS avg_duration,
+       avg({_SPEED}) AS avg_speed, {_exact_avg('air_temp_c')} AS avg_temp
+FROM tt GROUP BY 1"""
+
+METRIC_ITEMS_SQL = _items(_DAILY_MEANS)
+
+METRICS_UPSERT_SQL = f"""WITH items AS ({METRIC_ITEMS_SQL})
+SELECT d.* FROM daily_metrics d ANTI JOIN items i USING (item_date, item_type)
+UNION ALL SELECT * FROM items"""
+
+# Daily means of each current raw CSV file alone, the newest accepted file winning each day.
+_FILE_DAY_MEANS = f"""WITH cur AS (
+  SELECT arg_max(file_id, (modified_at, file_id)) AS file_id FROM landed_files
+  WHERE starts_with(object_key, 'raw/') AND ends_with(object_key, '.csv') GROUP BY object_key),
+files AS (SELECT l.* FROM landed_files l JOIN cur USING (file_id)),
+t AS (SELECT x.*, x.ts::DATE AS day FROM (SELECT *, {_TS} AS ts, {_STATUS} AS status FROM trips) x
+      JOIN files USING (file_id)),
+ok AS (SELECT file_id, modified_at FROM files
+       WHERE file_id NOT IN (SELECT file_id FROM t WHERE status = 'invalid')
+         AND coalesce(list_contains(list_transform(string_split(header, ','), lambda h: lower(trim(h))),
+                                    'air temperature (degc)'), false)),
+dm AS (SELECT t.file_id, ok.modified_at, t.day,
+              {_exact_avg('distance_m')} AS avg_distance, {_exact_avg('duration_s')} AS avg_duration,
+              avg({_SPEED}) AS avg_speed, {_exact_avg('air_temp_c')} AS avg_temp
+       FROM t JOIN ok USING (file_id) WHERE t.day IS NOT NULL GROUP BY 1, 2, 3),
+w AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY modified_at DESC, file_id DESC) AS rk FROM dm)
+SELECT day AS date, avg_distance, avg_duration, avg_speed, avg_temp FROM w WHERE rk = 1"""
+
+DAILY_METRICS_LOAD_SQL = f"""WITH items AS ({_items(_FILE_DAY_MEANS)})
+SELECT d.* FROM daily_metrics d ANTI JOIN items i USING (item_date, item_type)
+UNION ALL SELECT * FROM items"""
+
+METRICS_BACKFILL_SQL = f"""SELECT * FROM daily_metrics WHERE item_type <> 'DailyAgg'
+UNION ALL {_items(_FILE_DAY_MEANS)}"""
