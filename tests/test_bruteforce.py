@@ -210,3 +210,23 @@ def test_monthly_split_rerun_does_not_double(spark, sf_dir, tmp_path):
 def test_month_scan_fails_for_absent_month(spark, sf_dir):
     with pytest.raises(ValueError):
         jobs.month_scan(spark, sf_dir, month="1999-01")
+
+
+@pytest.mark.parametrize("accuracy", [10, 1_000, 100_000])
+def test_nearest_rank_matches_sorted_positions(spark, accuracy):
+    from velotrip.operators.aggregates import nearest_rank
+
+    rng = np.random.default_rng(7)
+    rows = [("hot", float(x)) for x in rng.integers(0, 500, 20_000)]
+    rows += [("spread", float(x)) for x in rng.normal(0, 1e6, 3_000)]
+    rows += [("ties", 1.0)] * 50 + [("ties", 2.0)] * 50 + [("one", -0.0), ("pair", 5.0), ("pair", -5.0)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    ps = {"p50": 0.5, "p90": 0.9, "p01": 0.01}
+    got = {r.g: r.asDict() for r in nearest_rank(df, "g", "v", ps, accuracy).collect()}
+    by_group = defaultdict(list)
+    for g, v in rows:
+        by_group[g].append(v)
+    for g, vs in by_group.items():
+        vs.sort()
+        for name, p in ps.items():
+            assert got[g][name] == vs[math.ceil(p * len(vs)) - 1], (g, name)

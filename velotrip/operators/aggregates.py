@@ -142,27 +142,75 @@ def weekday_hour_profile(trips: DataFrame) -> DataFrame:
     )
 
 
-def nearest_rank(values: DataFrame, group: str, value: str, ps: dict[str, float]) -> DataFrame:
+def nearest_rank(values: DataFrame, group: str, value: str, ps: dict[str, float],
+                 accuracy: int = 100_000) -> DataFrame:
     """Exact nearest-rank percentiles of ``value`` per ``group``.
 
-    The value at position ceil(p * n) of the ascending order, for each name in
-    ``ps``.  Values are first counted per (group, value), so each group's
-    ordered run is only as long as its number of distinct values; a running
-    sum over that run finds the positions.  The window is partitioned by
-    group and spills, so no group has to fit in memory.
+    The answer for percentile p is the value at position t = ceil(p * n) of
+    the group's ascending order.  A group may hold a large share of all rows,
+    so its values are never ranked in one task:
+
+    1. A mergeable quantile sketch per group (``percentile_approx``, rank
+       error at most n / ``accuracy``) brackets position t between the
+       approximate values at p - 3/accuracy and p + 3/accuracy.
+    2. Values are counted per (group, value); per (group, p) one partial
+       aggregate adds up the rows below the bracket and the rows up to its
+       top, which proves whether position t lies inside the bracket.
+    3. Only the values inside the bracket, a fraction of about
+       6/accuracy of the group, are ordered by a window, starting from the
+       count below; the first value whose running count reaches t is the
+       answer.  Should a bracket miss t, that group is ranked whole, so the
+       result is exact in every case.
+
+    ``group`` must have few distinct values (months, measures): one row per
+    group and percentile is broadcast.
     """
+    margin = 3.0 / accuracy
+    names = list(ps)
+    bounds = [b for name in names for b in (max(ps[name] - margin, 0.0), min(ps[name] + margin, 1.0))]
+    sketch = values.groupBy(group).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx(value, bounds, accuracy).alias("_b"),
+    )
+    targets = sketch.select(
+        group,
+        F.explode(F.array(*[
+            F.struct(
+                F.lit(name).alias("_p"),
+                F.ceil(F.col("_n") * F.lit(ps[name])).alias("_t"),
+                F.col("_b")[2 * i].alias("_lo"),
+                F.col("_b")[2 * i + 1].alias("_hi"),
+            )
+            for i, name in enumerate(names)
+        ])).alias("_q"),
+    ).select(group, "_q.*")
+
     counted = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(group).orderBy(value)
-    ranked = counted.select(
-        group, value,
-        F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
-        F.sum("_c").over(Window.partitionBy(group)).alias("_n"),
+    tagged = counted.join(F.broadcast(targets), group)
+    v, c = F.col(value), F.col("_c")
+    located = tagged.groupBy(group, "_p").agg(
+        F.first("_t").alias("_t"),
+        F.sum(F.when(v < F.col("_lo"), c).otherwise(F.lit(0))).alias("_below"),
+        F.sum(F.when(v <= F.col("_hi"), c).otherwise(F.lit(0))).alias("_upto"),
+    ).select(
+        group, "_p",
+        ((F.col("_below") < F.col("_t")) & (F.col("_t") <= F.col("_upto"))).alias("_inside"),
+        "_below",
     )
-    aggs = [
-        F.min(F.when(F.col("_cum") >= F.ceil(F.col("_n") * F.lit(p)), F.col(value))).alias(name)
-        for name, p in ps.items()
-    ]
-    return ranked.groupBy(group).agg(*aggs)
+    inside = F.col("_inside")
+    candidates = tagged.join(F.broadcast(located), [group, "_p"]).where(
+        ~inside | v.between(F.col("_lo"), F.col("_hi"))
+    )
+    w = Window.partitionBy(group, "_p").orderBy(value)
+    start = F.when(inside, F.col("_below")).otherwise(F.lit(0))
+    ranked = candidates.select(
+        group, "_p", value, "_t",
+        (start + F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))).alias("_cum"),
+    )
+    return ranked.groupBy(group).agg(*[
+        F.min(F.when((F.col("_p") == name) & (F.col("_cum") >= F.col("_t")), v)).alias(name)
+        for name in names
+    ])
 
 
 def trip_percentiles_exact(trips: DataFrame) -> DataFrame:
