@@ -58,16 +58,18 @@ def route_heavy_hitters(trips: DataFrame, min_share: float = 0.01, slack: float
 
     Counts are combined per task before the shuffle (partial aggregation), so
     each task holds at most one counter per distinct route it has seen, and the
-    final aggregate spills rather than growing without bound.  Routes within
-    ``slack`` below the threshold are kept too, which the heavy-hitter bound
-    allows; the reported counts are exact.
+    final aggregate spills rather than growing without bound.  Each month's
+    total is summed from the route counts (one row per month, broadcast), so
+    a month's routes never have to meet in one task.  Routes within ``slack``
+    below the threshold are kept too, which the heavy-hitter bound allows;
+    the reported counts are exact.
     """
     counts = _known_routes(trips).groupBy("month_key", "departure_id", "return_id").agg(
         _n().alias("c")
     )
-    n = F.sum("c").over(Window.partitionBy("month_key"))
+    totals = counts.groupBy("month_key").agg(F.sum("c").alias("_n"))
     return (
-        counts.withColumn("_n", n)
+        counts.join(F.broadcast(totals), "month_key")
         .where(F.col("c") >= (min_share - slack) * F.col("_n"))
         .select("month_key", "departure_id", "return_id", F.col("c").cast("double").alias("approx_trips"))
     )
