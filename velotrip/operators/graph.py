@@ -64,6 +64,7 @@ def connected_components(trips: DataFrame, max_iterations: int = 200) -> DataFra
         )
         updated = updated.checkpoint(eager=True) if step % CHECKPOINT_EVERY == 0 else updated.cache()
         changed = updated.where(F.col("_changed")).limit(1).count()
+        labels.unpersist()
         labels = updated.drop("_changed")
         if changed == 0:
             break
@@ -114,6 +115,7 @@ def pagerank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-12,
             F.sum(F.abs(F.col("rank") - F.col("_old"))),
             F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)),
         ).first()
+        ranks.unpersist()
         ranks = new.drop("_old")
         if delta is not None and delta < tol:
             break
