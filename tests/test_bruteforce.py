@@ -230,3 +230,36 @@ def test_nearest_rank_matches_sorted_positions(spark, accuracy):
         vs.sort()
         for name, p in ps.items():
             assert got[g][name] == vs[math.ceil(p * len(vs)) - 1], (g, name)
+
+
+def test_version_in_force_matches_scan_of_versions(spark):
+    import datetime as dt
+
+    from velotrip.operators.events import version_in_force
+
+    rng = np.random.default_rng(11)
+    base = dt.datetime(2021, 3, 27, 22, 0, 0)
+    keys = [("b1", "raw/2021-03/a.csv"), ("b1", "raw/2021-03/b.csv"), ("b2", "raw/2021-03/a.csv")]
+    versions, times = [], []
+    file_id = 0
+    for bucket, key in keys:
+        # Landings spread over a few hours, with two versions sharing an instant.
+        for minute in sorted(rng.integers(0, 300, size=6).tolist()) + [120, 120]:
+            file_id += 1
+            versions.append((file_id, bucket, key, base + dt.timedelta(minutes=minute)))
+        # Receipts before the first landing, on landing instants, on hour starts and across hours.
+        moments = rng.integers(-60, 480, size=40).tolist() + [120, 0, 60, 180]
+        times += [(bucket, key, base + dt.timedelta(minutes=m, seconds=s))
+                  for m in moments for s in (0, 30)]
+    times.append(("b3", "raw/none.csv", base))
+    vdf = spark.createDataFrame(versions, "file_id long, bucket string, object_key string, modified_at timestamp_ntz")
+    tdf = spark.createDataFrame(times, "bucket string, object_key string, received_at timestamp_ntz")
+    got = {
+        (r.bucket, r.object_key, r.received_at): r.file_id
+        for r in version_in_force(vdf, tdf.distinct(), "received_at").collect()
+    }
+    want = {}
+    for bucket, key, at in set(times):
+        landed = [(m, f) for f, b, k, m in versions if (b, k) == (bucket, key) and m <= at]
+        want[(bucket, key, at)] = max(landed)[1] if landed else None
+    assert got == want

@@ -79,10 +79,14 @@ def _notifications(events: DataFrame) -> DataFrame:
     return raw_csv_records(events).select("bucket", "object_key", "received_at")
 
 
+def raw_csv_versions(files: DataFrame) -> DataFrame:
+    """Landed versions of raw CSV objects."""
+    return files.where(F.col("object_key").startswith("raw/") & F.col("object_key").endswith(".csv"))
+
+
 def unnotified_files(events: DataFrame, files: DataFrame) -> DataFrame:
     """Current raw CSV objects with no record naming them at or after their landing."""
-    raw = files.where(F.col("object_key").startswith("raw/") & F.col("object_key").endswith(".csv"))
-    current = latest_versions(raw, keys=("bucket", "object_key"))
+    current = latest_versions(raw_csv_versions(files), keys=("bucket", "object_key"))
     last_notice = _notifications(events).groupBy("bucket", "object_key").agg(
         F.max("received_at").alias("_last")
     )
@@ -91,13 +95,46 @@ def unnotified_files(events: DataFrame, files: DataFrame) -> DataFrame:
     return joined.where(~notified).select("file_id", "object_key", "modified_at")
 
 
-def versions_with_successor(files: DataFrame) -> DataFrame:
-    """Raw CSV versions with the landing time of the next version of the same key (null if none)."""
-    raw = files.where(F.col("object_key").startswith("raw/") & F.col("object_key").endswith(".csv"))
-    w = Window.partitionBy("bucket", "object_key").orderBy("modified_at", "file_id")
-    return raw.select(
-        "file_id", "bucket", "object_key", "modified_at",
-        F.lead("modified_at").over(w).alias("next_modified_at"),
+def version_in_force(versions: DataFrame, times: DataFrame, time_col: str) -> DataFrame:
+    """As-of join: each (bucket, object_key, ``time_col``) row with the version of its key in force then.
+
+    The version in force is the last one landed at or before that time,
+    ordered by (modified_at, file_id); a time before any version gets null
+    ``file_id`` and ``modified_at``.  Versions and times are merged into one
+    timeline per key and hour, so a busy key is spread over its hours and no
+    version is paired with every receipt.  Each hour starts from the last
+    version of earlier hours, found on a per-key timeline of active hours.
+    """
+    key = ["bucket", "object_key"]
+    ver = F.struct("modified_at", "file_id")
+    v = versions.select(*key, F.col("modified_at").alias("_t"), ver.alias("_ver"))
+    t = times.select(*key, F.col(time_col).alias("_t"))
+    hour = F.floor(wall_micros(F.col("_t")) / 3_600_000_000).alias("_h")
+    no_ver = F.lit(None).cast(v.schema["_ver"].dataType)
+
+    # Last version landed in each active hour, and the hours that hold times.
+    v_hours = v.groupBy(*key, hour).agg(F.max("_ver").alias("_ver")).withColumn("_k", F.lit(1))
+    t_hours = t.select(*key, hour).distinct().select(*key, "_h", no_ver.alias("_ver"), F.lit(0).alias("_k"))
+    earlier = Window.partitionBy(*key).orderBy("_h", "_k").rowsBetween(Window.unboundedPreceding, 0)
+    carried = (
+        v_hours.unionByName(t_hours)
+        .select(*key, "_h", "_k", F.last("_ver", ignorenulls=True).over(earlier).alias("_ver"))
+        .where((F.col("_k") == 0) & F.col("_ver").isNotNull())
+        .select(*key, "_h", F.lit(None).cast(t.schema["_t"].dataType).alias("_t"), F.lit(-1).alias("_k"), "_ver")
+    )
+
+    # Within an hour: the carried version first (null time), then versions before times at equal instants.
+    timeline = carried.unionByName(
+        v.select(*key, hour, "_t", F.lit(0).alias("_k"), "_ver")
+    ).unionByName(t.select(*key, hour, "_t", F.lit(1).alias("_k"), no_ver.alias("_ver")))
+    so_far = (
+        Window.partitionBy(*key, "_h").orderBy("_t", "_k", "_ver")
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    in_force = F.last("_ver", ignorenulls=True).over(so_far)
+    return timeline.select(*key, "_t", "_k", in_force.alias("_in")).where(F.col("_k") == 1).select(
+        *key, F.col("_t").alias(time_col),
+        F.col("_in.file_id").alias("file_id"), F.col("_in.modified_at").alias("modified_at"),
     )
 
 
@@ -106,21 +143,26 @@ def file_arrival_latency(events: DataFrame, files: DataFrame) -> DataFrame:
 
     A receipt names the version in force at that time: at or after its
     landing and before the next version of the key.  Receipts are reduced to
-    distinct (bucket, key, time) before the join on the key.
+    distinct (bucket, key, time) before the as-of join on the key.
     """
-    versions = versions_with_successor(files)
     notices = _notifications(events).distinct()
-    joined = versions.join(notices, ["bucket", "object_key"]).where(
-        (F.col("received_at") >= F.col("modified_at"))
-        & (F.col("next_modified_at").isNull() | (F.col("received_at") < F.col("next_modified_at")))
+    named = version_in_force(raw_csv_versions(files), notices, "received_at").where(
+        F.col("file_id").isNotNull()
     )
-    first = joined.groupBy("file_id", "object_key", "modified_at").agg(
+    first = named.groupBy("file_id", "object_key", "modified_at").agg(
         F.min("received_at").alias("first_received_at")
     )
     latency = (wall_micros(F.col("first_received_at")) - wall_micros(F.col("modified_at"))) / 1e6
     return first.select("file_id", "object_key", "first_received_at", latency.cast("double").alias("latency_s"))
 
 
+def versions_named_by(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Distinct ``file_id`` of the raw CSV versions in force when each record was received."""
+    receipts = records.select("bucket", "object_key", "received_at").distinct()
+    named = version_in_force(raw_csv_versions(files), receipts, "received_at")
+    return named.where(F.col("file_id").isNotNull()).select("file_id").distinct()
+
+
 def named_versions(events: DataFrame, files: DataFrame, bucket: str | None = None) -> DataFrame:
     """Versions named by first deliveries: the latest version of each key landed at or before receipt.
 
@@ -130,11 +172,4 @@ def named_versions(events: DataFrame, files: DataFrame, bucket: str | None = Non
     records = raw_csv_records(first_deliveries(events))
     if bucket is not None:
         records = records.where(F.col("bucket") == bucket)
-    versions = versions_with_successor(files)
-    joined = records.select("bucket", "object_key", "received_at").join(
-        versions, ["bucket", "object_key"]
-    ).where(
-        (F.col("modified_at") <= F.col("received_at"))
-        & (F.col("next_modified_at").isNull() | (F.col("next_modified_at") > F.col("received_at")))
-    )
-    return joined.select("file_id").distinct()
+    return versions_named_by(records, files)
