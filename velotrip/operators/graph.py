@@ -38,37 +38,40 @@ def station_nodes(trips: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(trips: DataFrame, max_iterations: int = 200) -> DataFrame:
-    """Each station with the smallest station id reachable from it (min-label propagation).
+def component_labels(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of the edges (a, b): the smallest node it is connected with.
 
-    Every round, each node takes the smallest label among itself and its
-    neighbours; the loop ends when no label changes.  Rounds are bounded by
-    the network diameter.
+    Alternates two steps over the edge list until it no longer changes.  First each node ties its
+    larger neighbours to its smallest one, then each node ties itself and its smaller neighbours to
+    the smallest of them.  Paths shrink by a factor each time, so the rounds grow with the logarithm
+    of the longest path.  Edges with a null end or from a node to itself are ignored.
     """
-    shared_dir(trips.sparkSession)
-    edges = undirected_edges(trips)
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).union(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    ).checkpoint(eager=True)
-    labels = station_nodes(trips).select("station_id", F.col("station_id").alias("component_id"))
-    labels = labels.checkpoint(eager=True)
-    for step in range(1, max_iterations + 1):
-        offers = both.join(labels.withColumnRenamed("station_id", "src"), "src").select(
-            F.col("dst").alias("station_id"), F.col("component_id").alias("offer")
-        )
-        best = offers.groupBy("station_id").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "station_id", "left").select(
-            "station_id",
-            F.least("component_id", F.coalesce("offer", "component_id")).alias("component_id"),
-            (F.col("offer") < F.col("component_id")).alias("_changed"),
-        )
-        updated = updated.checkpoint(eager=True) if step % CHECKPOINT_EVERY == 0 else updated.cache()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels.unpersist()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    return labels
+    shared_dir(edges.sparkSession)
+    stars = edges.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")) \
+        .distinct().checkpoint()
+
+    def state(frame: DataFrame) -> tuple:
+        return tuple(frame.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+    before, now = None, state(stars)
+    while before != now:
+        both = stars.union(stars.select("v", "u"))
+        low = both.groupBy("u").agg(F.min("v").alias("low"))
+        large = both.join(low, "u").where("v > u").select(
+            F.col("v").alias("u"), F.least("u", "low").alias("v")).distinct()
+        low = large.groupBy("u").agg(F.min("v").alias("low"))
+        small = large.join(low, "u").where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        stars = small.union(low.select("u", F.col("low").alias("v"))).distinct().checkpoint()
+        before, now = now, state(stars)
+    roots = stars.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return stars.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
+
+
+def connected_components(trips: DataFrame) -> DataFrame:
+    """Each station with the smallest station id reachable from it."""
+    labels = component_labels(undirected_edges(trips)).withColumnRenamed("node", "station_id")
+    return station_nodes(trips).join(labels, "station_id", "left").select(
+        "station_id", F.coalesce("component", "station_id").alias("component_id"))
 
 
 def pagerank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-12,
