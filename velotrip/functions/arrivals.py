@@ -11,19 +11,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-OUTER_SCHEMA = "Records array<struct<Sns: struct<Message: string>>>"
+OUTER_SCHEMA = "Records: array<struct<Sns: struct<Message: string>>>"
 INNER_SCHEMA = (
-    "Records array<struct<s3: struct<bucket: struct<name: string>, "
+    "Records: array<struct<s3: struct<bucket: struct<name: string>, "
     "object: struct<key: string>>>>"
 )
 
 
+def _whole_json(text: Column, schema: str) -> Column:
+    """The value of a text that is one JSON object and nothing else; otherwise null.
+
+    Read as the only element of an array, since a parser of single objects ignores what follows them.
+    """
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{schema}>>")
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+
+
 def outer_records(body: Column) -> Column:
-    return F.from_json(body, OUTER_SCHEMA).getField("Records")
+    return _whole_json(body, OUTER_SCHEMA).getField("Records")
 
 
 def inner_records(message: Column) -> Column:
-    return F.from_json(message, INNER_SCHEMA).getField("Records")
+    return _whole_json(message, INNER_SCHEMA).getField("Records")
 
 
 def is_raw_csv_key(key: Column) -> Column:

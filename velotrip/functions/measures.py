@@ -35,20 +35,14 @@ def round2_decimal(value: Column) -> Column:
     return F.when(finite, text.try_cast("decimal(18,2)"))
 
 
-# Exact sums: measures are added as decimals with six places, so a mean does
-# not depend on the order in which partitions are combined.
-EXACT_SUM_TYPE = "decimal(38,6)"
-
-
 def exact_avg(value: Column) -> Column:
-    """Mean of a measure whose sum is exact and independent of summation order.
-
-    The values (NaN already removed) are summed as ``decimal(38,6)``; the sum
-    is turned into the nearest double through its decimal text and divided
-    by the count once.  Two runs, or two engines, over the same rows give the
-    same double, so rounding a mean that lies on a half-cent never flips
-    between runs.  Values beyond 10^32 in magnitude are outside the type and
-    are left out.
+    """Mean of a measure (NaN already removed) that hardly depends on the order of summation.
+
+    The part of each value that a decimal with six places holds is summed exactly; what is left of
+    it, which is nothing for measures as recorded, is summed as a double.  So two runs over the same
+    rows give the same mean, and very large, infinite and tiny values count like any other.
     """
-    dec = value.try_cast(EXACT_SUM_TYPE)
-    return F.sum(dec).cast("string").cast("double") / F.count(dec)
+    held = value.try_cast("decimal(18,6)")
+    rest = F.sum(value - F.coalesce(held.cast("double"), F.lit(0.0)))
+    return (F.coalesce(F.sum(held).cast("string").cast("double"), F.lit(0.0)) + rest) \
+        / F.nullif(F.count(value), F.lit(0))

@@ -28,7 +28,7 @@ NA_TOKENS = [
 # fraction, then an optional offset (Z, +hh, +hhmm or +hh:mm).
 ISO_DATETIME = (
     r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?))?"
+    r"(?:[ T](\d{2}:\d{2}:\d{2}(?:\.\d+)?))?"
     r"(?:Z|[+-]\d{2}(?::?\d{2})?)?$"
 )
 

@@ -269,13 +269,16 @@ def temperature_demand_correlation(trips: DataFrame) -> DataFrame:
         timed_trips(trips)
         .groupBy("month_key", "day")
         .agg(F.count(F.lit(1)).cast("double").alias("trips"),
-             F.avg(clean(F.col("air_temp_c"))).alias("temp"))
+             F.avg(clean(F.col("air_temp_c"))).alias("temp"),
+             # Equal means as doubles can differ in the last digit; as decimals they don't.
+             F.avg(clean(F.col("air_temp_c")).try_cast("decimal(18,6)")).alias("exact_temp"))
         .where(F.col("temp").isNotNull())
     )
     return daily.groupBy("month_key").agg(
         F.count(F.lit(1)).alias("days"),
         F.when(
-            (F.count(F.lit(1)) >= 2) & (F.var_pop("trips") > 0) & (F.var_pop("temp") > 0),
+            (F.count(F.lit(1)) >= 2) & (F.min("trips") < F.max("trips"))
+            & (F.min("exact_temp") < F.max("exact_temp")),
             F.corr("trips", "temp"),
         ).alias("correlation"),
     )

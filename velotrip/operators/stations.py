@@ -90,11 +90,10 @@ def heavy_stations(trips: DataFrame, min_share: float = 0.01) -> DataFrame:
     counts = trips.where(F.col("departure_id").isNotNull()).groupBy("departure_id").agg(
         _n().alias("departures")
     )
-    total = F.sum("departures").over(Window.partitionBy())
-    return (
-        counts.withColumn("share", F.col("departures") / total)
-        .where(F.col("share") >= min_share)
-    )
+    total = counts.agg(F.sum("departures").alias("total"))
+    return counts.join(F.broadcast(total)).select(
+        "departure_id", "departures", (F.col("departures") / F.col("total")).alias("share")
+    ).where(F.col("share") >= min_share)
 
 
 def station_rank_by_month(trips: DataFrame) -> DataFrame:
@@ -134,7 +133,7 @@ def _stations_by_month(stations: DataFrame, months: list[str]) -> DataFrame:
 def station_utilization(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Departures per dock and day for each directory station with docks and each month."""
     counts = _departures(trips).groupBy("month_key", "departure_id").agg(_n().alias("departures"))
-    months = _month_keys(counts)
+    months = _month_keys(timed_trips(trips).groupBy("month_key").agg(_n()))
     docked = stations.where(F.col("capacity") > 0).select("station_id", "capacity")
     grid = _stations_by_month(docked, months)
     joined = grid.join(
@@ -192,7 +191,7 @@ def station_name_mismatch(trips: DataFrame, stations: DataFrame) -> DataFrame:
         F.col("written_name") != F.col("directory_name")
     )
     def norm(c):
-        return F.lower(F.trim(c))
+        return F.lower(F.regexp_replace(c, r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
 
     kind = (
         F.when(norm(F.col("written_name")) == norm(F.col("directory_name")), "spacing_or_case")

@@ -8,7 +8,7 @@ two on the same tables.
 
 # ISO date or date-time: yyyy-MM-dd, then optionally space or T and
 # HH:mm:ss with a fraction, then an optional offset that is ignored.
-_ISO = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?))?(?:Z|[+-]\d{2}(?::?\d{2})?)?$"
+_ISO = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2}(?:\.\d+)?))?(?:Z|[+-]\d{2}(?::?\d{2})?)?$"
 
 # Text treated as "not available".
 _NA = (
