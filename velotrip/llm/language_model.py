@@ -32,7 +32,7 @@ from velotrip.sinks.storage import shared_dir
 HELD_OUT_FOLDS = 7
 # Stands for the end of a text among the words; no word holds a space.
 END = b" "
-FREQUENT_WORDS = 100_000
+FREQUENT_WORDS = 300_000
 # Distinct words a task counts before it passes them on.
 WORDS_AT_ONCE = 400_000
 SPACE = "▁"
@@ -44,9 +44,10 @@ def language(docs: DataFrame) -> Column:
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """(lang, word, n, total): occurrences in the training documents of a language, and of all languages.
+    """(lang, word, n, total, place): occurrences in the training documents of a language, and of all languages.
 
-    Words of held-out documents are listed too, with 0 where no training document has them.
+    Words of held-out documents are listed too, with 0 where no training document has them.  ``place``
+    numbers the languages of a word from 0.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, Counter] = defaultdict(Counter)
@@ -72,17 +73,20 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     counted = docs.select(held_out(F.col("doc_id"), HELD_OUT_FOLDS).alias("held"), language(docs), "text") \
         .mapInArrow(run, "lang string, word binary, n long")
-    return counted.groupBy("word", "lang").agg(F.sum("n").alias("n")) \
+    # Tasks pass on a word once or a few times, so one shuffle by word serves both sums.
+    return counted.repartition("word").groupBy("word", "lang").agg(F.sum("n").alias("n")) \
         .groupBy("word").agg(F.sum("n").alias("total"), F.collect_list(F.struct("lang", "n")).alias("langs")) \
-        .select("word", "total", F.inline("langs")).select("lang", "word", "n", "total")
+        .select("word", "total", F.posexplode("langs").alias("place", "of")) \
+        .select("of.lang", "word", "of.n", "total", "place")
 
 
 def piece_scores(words: DataFrame, vocabulary: str) -> dict[str, dict[str, float]]:
     """For each language, natural log-probability of each piece and of a word's end (empty string).
 
     Pieces are counted where the existing tokenizer puts them in the distinct training words, as new
-    words resemble these more than running text; every piece counts a little more than that.  The
-    result has one entry per language and piece of the vocabulary.
+    words resemble these more than running text.  Pieces that no word of a language needs are left
+    out, but for single characters and bytes, which count a little more.  The result has one entry per
+    language and piece of the vocabulary at most.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from sentencepiece import SentencePieceProcessor
@@ -116,7 +120,8 @@ def piece_scores(words: DataFrame, vocabulary: str) -> dict[str, dict[str, float
     scores = {}
     for lang, found in counts.items():
         total = sum(found.values()) + little * len(names)
-        scores[lang] = {name: math.log((found.get(k, 0) + little) / total) for k, name in names.items()}
+        scores[lang] = {name: math.log((found.get(k, 0) + little) / total) for k, name in names.items()
+                        if k in found or len(name) < 2 or pieces.is_byte(k)}
     return scores
 
 
@@ -125,7 +130,8 @@ class Lattice:
 
     def __init__(self, scores: dict[str, float]):
         self.scores = scores
-        self.longest = max(map(len, scores))
+        # Names of bytes, as <0x0A>, never match a text.
+        self.longest = max(len(s) for s in scores if not s.startswith("<0x"))
 
     def spelled(self, char: str) -> float:
         """A character without a piece of its own is built from its bytes."""
@@ -201,9 +207,10 @@ def score_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     shared_dir(spark)
     words = count_words(docs).checkpoint()
     used = F.count(F.when(F.col("n") > 0, 1))
-    sizes = {lang: (n, kinds) for lang, n, kinds in words.groupBy("lang").agg(F.sum("n"), used).collect()}
-    tokens = sum(n for n, _ in sizes.values())
-    distinct = words.where("n > 0").agg(F.count_distinct("word")).first()[0]
+    first = F.count(F.when((F.col("total") > 0) & (F.col("place") == 0), 1))
+    counts = words.groupBy("lang").agg(F.sum("n"), used, first).collect()
+    sizes = {lang: (n, kinds) for lang, n, kinds, _ in counts}
+    tokens, distinct = sum(c[1] for c in counts), sum(c[3] for c in counts)
     scored = score_words(words, piece_scores(words, vocabulary), sizes, tokens, distinct).checkpoint()
     # The ends of texts, one a language, are always looked up in the tasks.
     top = scored.orderBy(F.col("word") != F.lit(END), F.desc("total"), "word", "lang").limit(FREQUENT_WORDS).toArrow()
