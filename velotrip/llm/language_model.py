@@ -212,15 +212,23 @@ def score_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     sizes = {lang: (n, kinds) for lang, n, kinds, _ in counts}
     tokens, distinct = sum(c[1] for c in counts), sum(c[3] for c in counts)
     scored = score_words(words, piece_scores(words, vocabulary), sizes, tokens, distinct).checkpoint()
+    # Sixteen levels to each doubling of the count; whole levels are taken from the top while they fit.
+    level = F.floor(16 * F.log2("total"))
+    room, lowest = FREQUENT_WORDS, math.inf
+    for at, n in sorted(scored.where("total > 0").groupBy(level).count().collect(), reverse=True):
+        room -= n
+        if room < 0:
+            break
+        lowest = at
     # The ends of texts, one a language, are always looked up in the tasks.
-    top = scored.orderBy(F.col("word") != F.lit(END), F.desc("total"), "word", "lang").limit(FREQUENT_WORDS).toArrow()
+    top = scored.where((F.col("word") == F.lit(END)) | (level >= F.lit(float(lowest)))).toArrow()
     index: dict[str, dict[bytes, int]] = defaultdict(dict)
     for k, (lang, word) in enumerate(zip(top.column("lang").to_pylist(), top.column("word").to_pylist())):
         index[lang][word] = k
     # Held-out texts can be the only ones of a language; its end is then scored like that of any other.
-    ends = [(row["total"], row["base"], row["score"]) for row in top.slice(0, len(sizes)).to_pylist()
-            if row["word"] == END]
-    unseen = ends[0] if ends else (0, math.log10(1 / (tokens + distinct + 1)), 0.0)
+    ends = [known[END] for _, known in sorted(index.items()) if END in known]
+    unseen = tuple(top.column(c)[ends[0]].as_py() for c in ("total", "base", "score")) if ends else \
+        (0, math.log10(1 / (tokens + distinct + 1)), 0.0)
     # The last row belongs to words that aren't frequent.
     frequent = spark.sparkContext.broadcast((
         dict(index), *[np.append(top.column(c).to_numpy(), 0.0) for c in ("total", "base", "score")]))
