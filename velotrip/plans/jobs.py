@@ -13,18 +13,21 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velotrip.functions import csv_records as csv
 from velotrip.operators import events as E
 from velotrip.operators import metrics as M
 from velotrip.operators import quality as Q
+from velotrip.operators.joins import join_lookup
 from velotrip.sinks import files as out
 from velotrip.sinks import metrics_table
-from velotrip.sinks.storage import fresh_dir
+from velotrip.sinks.storage import fresh_dir, shared_dir
 from velotrip.sources import dumps as D
 from velotrip.sources import tables as T
 from velotrip.sources.raw_zone import current_objects, latest_raw_csv_versions, zone_rows
+from velotrip.sources.trip_files import read_trip_files
 
 log = logging.getLogger("velotrip")
 
@@ -37,66 +40,83 @@ def _target(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 # Monthly split of raw dumps ---------------------------------------------------------
 
-def split_dumps(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict:
-    """Split dump records into ``<out_dir>/months/month_key=<yyyy-MM>/`` CSV partitions.
+# Lines of a dump that may share one output file, which bounds what one task sorts and writes.
+LINES_PER_FILE = 1_000_000
+SPLIT_REPORT = ("month_key string, rows bigint, dropped bigint, quarantined bigint, "
+                "first_departure timestamp_ntz, last_departure timestamp_ntz, file_name string")
 
-    Records keep their nine fields as text in input order, except the time
-    column, which holds the parsed wall-clock time.  Records without a time
-    are dropped and counted; malformed and blank lines go to
-    ``<out_dir>/quarantine``.  Rerunning replaces the written months.
-    Returns the paths and the dropped count.
+
+def split_dumps(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Split dump records into CSV files by departure month, and return the report of these dumps.
+
+    ``<out_dir>/months/month_key=<yyyy-MM>/file_name=<dump>/`` holds a dump's records of a month
+    under the dump's own header, with the time as wall clock and all other text unchanged.
+    Malformed and blank lines go to ``<out_dir>/quarantine``.  Several dumps can share the
+    folder, at once or in turn: splitting a dump again replaces its own records only, and leaves
+    a file with just the header where it has none any more.  ``<out_dir>/report`` counts, for
+    each dump and month, the rows written; the row without a month counts the records dropped
+    for want of a time and the lines quarantined.
     """
-    counter = Observation("monthly_split")
-    recs = D.split_records(lines).observe(
-        counter, F.count(F.when(F.col("departure_ts").isNull(), 1)).alias("dropped")
-    )
-    timed = recs.where(F.col("departure_ts").isNotNull())
-    rows = timed.select(
-        F.col("departure_ts").alias("departure"),
-        *[c for c in D.RECORD_COLUMNS if c != "departure"],
-        "month_key",
+    shared_dir(spark)
+    parsed = D.split_lines(lines).withColumn(
+        "chunk", F.floor(F.col("line_no") / LINES_PER_FILE)).checkpoint(eager=True)
+    dumps = D.headers(lines).select("file_name", "header")
+    record = F.col("status") == "record"
+    outputs = {
+        "months": (["month_key", "file_name", "chunk"], parsed.where(record & F.col("month_key").isNotNull())),
+        "quarantine": (["status", "file_name", "chunk"], parsed.where(~record)),
+    }
+    for name, (parts, rows) in outputs.items():
+        path = os.path.join(out_dir, name)
+        # A partition of an earlier run gets a row without text, so that it is replaced in any case.
+        before = out.written_partitions(spark, path, parts).join(dumps, "file_name").checkpoint(eager=True)
+        rows = rows.select(*parts, "line_no", "header", "text").unionByName(
+            before.select(*parts, F.lit(None).cast("bigint").alias("line_no"), "header",
+                          F.lit(None).cast("string").alias("text")))
+        out.write_lines(rows, path, parts, "line_no")
+    counts = parsed.groupBy("file_name", "month_key").agg(
+        F.count_if(record & F.col("month_key").isNotNull()).alias("rows"),
+        F.count_if(record & F.col("month_key").isNull()).alias("dropped"),
+        F.count_if(~record).alias("quarantined"),
+        F.min("departure_ts").alias("first_departure"), F.max("departure_ts").alias("last_departure"),
     )
-    months_path = os.path.join(out_dir, "months")
-    out.write_month_partitions(rows, months_path)
-    quarantine_path = os.path.join(out_dir, "quarantine")
-    out.write_table(D.rejected_lines(lines), quarantine_path)
-    dropped = counter.get["dropped"]
-    log.info("monthly split: %d records dropped for missing or unreadable time", dropped)
-    return {"months": months_path, "quarantine": quarantine_path, "dropped": dropped}
+    report = dumps.select("file_name").join(counts, "file_name", "left").checkpoint(eager=True)
+    report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "file_name").parquet(os.path.join(out_dir, "report"))
+    dropped = report.agg(F.sum("dropped")).first()[0]
+    log.info("monthly split: %d records dropped for missing or unreadable time", dropped or 0)
+    return report
+
+
+def split_contents(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What a folder of split dumps holds: rows and first and last departure per month and dump."""
+    report = spark.read.schema(SPLIT_REPORT).parquet(os.path.join(out_dir, "report"))
+    return report.where(F.col("month_key").isNotNull()).select(
+        "month_key", "file_name", "rows", "first_departure", "last_departure")
 
 
 def monthly_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split the raw dumps by departure month; one summary row per written month."""
-    target = _target(spark, out_dir, "monthly_split")
-    paths = split_dumps(spark, T.raw_lines(spark, data_dir), target)
-    written = out.read_csv(spark, paths["months"])
-    return written.groupBy("month_key").agg(F.count(F.lit(1)).alias("rows")).select(
-        F.col("month_key").cast("string").alias("month_key"),
-        F.format_string("bikes_%s.csv", F.col("month_key").cast("string")).alias("file_label"),
-        "rows",
-    )
+    """Split the raw dumps by departure month; one summary row per month written in this run."""
+    report = split_dumps(spark, T.raw_lines(spark, data_dir), _target(spark, out_dir, "monthly_split"))
+    return report.where(F.col("month_key").isNotNull()).groupBy("month_key").agg(
+        F.sum("rows").alias("rows")
+    ).select("month_key", F.format_string("bikes_%s.csv", "month_key").alias("file_label"), "rows")
 
 
 def split_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dump: lines, rejected lines, records dropped for time, records written, months."""
     lines = T.raw_lines(spark, data_dir)
-    classified = D.classify_lines(lines)
-    per_line = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
-    rejected = classified.where(F.col("status") != "record").groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("rejected")
-    )
-    recs = D.split_records(lines)
-    per_rec = recs.groupBy("file_name").agg(
-        F.count(F.when(F.col("departure_ts").isNull(), 1)).alias("dropped"),
-        F.count(F.when(F.col("departure_ts").isNotNull(), 1)).alias("written"),
-        F.count_distinct(F.col("month_key")).alias("months"),
-    )
-    joined = per_line.join(rejected, "file_name", "left").join(per_rec, "file_name", "left")
-    return joined.select(
-        "file_name", "lines",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-          for c in ("rejected", "dropped", "written", "months")],
+    record, month = F.col("status") == "record", F.col("month_key")
+    counts = D.split_lines(lines).groupBy("file_name").agg(
+        F.count_if(~record).alias("rejected"),
+        F.count_if(record & month.isNull()).alias("dropped"),
+        F.count_if(record & month.isNotNull()).alias("written"),
+        F.count_distinct(month).alias("months"),
     )
+    return lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines")).join(
+        counts, "file_name", "left"
+    ).select("file_name", "lines", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                                     for c in ("rejected", "dropped", "written", "months")])
 
 
 def csv_scan_typed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -137,7 +157,7 @@ def dump_to_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = No
         "month_key",
     )
     months = os.path.join(target, "months")
-    out.write_month_partitions(rows, months, fmt="parquet")
+    out.write_month_partitions(rows, months)
     zone = spark.read.parquet(months)
     from velotrip.operators.aggregates import daily_stats
 
@@ -152,116 +172,131 @@ def dump_to_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 # Raw zone ---------------------------------------------------------------------------
 
-def ingest_raw_zone(spark: SparkSession, data_dir: str, zone_path: str) -> DataFrame:
-    """Write the current delivery objects' trip rows to ``zone_path``, partitioned by month.
+# The month that the one-month jobs read unless told otherwise.
+DEFAULT_MONTH = "2020-05"
+ZONE_KEYS = ["month_key", "file_id"]
+ZONE_SCHEMA = T.TRIPS_SCHEMA + ", month_key STRING"
+EXPORTS = {
+    "departure": ("departure_counts", "Departure station name,trips_started"),
+    "return": ("return_counts", "Return station name,trips_ended"),
+}
+
+
+def ingest_objects(spark: SparkSession, objects: DataFrame, trips: DataFrame, zone_path: str) -> None:
+    """Add the trip rows of the object versions that the zone lacks, by month and version.
 
-    Returns the per-object summary: object_key, file_id, month_key, rows.
+    A version never changes once landed, so those already held are neither read nor written.
+    Replaced versions stay on disk, but ``read_zone`` passes over them.
     """
-    files = T.landed_files(spark, data_dir)
-    objects = current_objects(files)
-    trips = T.trips(spark, data_dir)
-    rows = zone_rows(objects, trips).select(*TRIP_COLUMNS, "object_key", "month_key")
-    out.write_month_partitions(rows, zone_path, fmt="parquet")
-    counts = spark.read.parquet(zone_path).groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
-    return objects.join(counts, "file_id", "left").select(
-        "object_key", "file_id", "month_key", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
-    )
+    held = out.written_partitions(spark, zone_path, ZONE_KEYS).select(F.col("file_id").cast("bigint"))
+    rows = zone_rows(objects.join(held, "file_id", "left_anti"), trips).select(*TRIP_COLUMNS, "month_key")
+    # Each new partition is moved in whole, so a stopped run leaves no half-written version.
+    rows.hint("rebalance", *ZONE_KEYS).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy(*ZONE_KEYS).parquet(zone_path)
+
+
+def read_zone(spark: SparkSession, zone_path: str, objects: DataFrame) -> DataFrame:
+    """Trip rows and ``month_key`` of the given object versions; only their months are read."""
+    months = [r.month_key for r in objects.select("month_key").distinct().collect()]
+    rows = spark.read.schema(ZONE_SCHEMA).parquet(zone_path).where(F.col("month_key").isin(months))
+    return join_lookup(rows, objects.select(*ZONE_KEYS), ZONE_KEYS).select(*TRIP_COLUMNS, "month_key")
 
 
 def raw_zone_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest current delivery objects into the month-partitioned raw zone; summary per key."""
     zone = os.path.join(_target(spark, out_dir, "raw_zone"), "zone")
-    return ingest_raw_zone(spark, data_dir, zone)
+    objects = current_objects(T.landed_files(spark, data_dir))
+    ingest_objects(spark, objects, T.trips(spark, data_dir), zone)
+    counts = read_zone(spark, zone, objects).groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
+    return objects.join(counts, "file_id", "left").select(
+        "object_key", "file_id", "month_key", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
+    )
 
 
-def read_month(spark: SparkSession, zone_path: str, month: str) -> DataFrame:
-    """Trip rows of one month partition of the zone; fails when the month holds no rows.
+def month_scan(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH,
+               out_dir: str | None = None) -> DataFrame:
+    """All trip rows of one raw-zone month; fails when the month holds none.
 
-    The filter is on the partition column, so only that month's folder is read.
+    Only this month's objects are brought into the zone, and only its partition is read.
     """
-    rows = spark.read.parquet(zone_path).where(F.col("month_key") == month).select(*TRIP_COLUMNS)
+    zone = os.path.join(_target(spark, out_dir, "raw_zone"), "zone")
+    objects = current_objects(T.landed_files(spark, data_dir)).where(F.col("month_key") == month)
+    ingest_objects(spark, objects, T.trips(spark, data_dir), zone)
+    rows = read_zone(spark, zone, objects).select(*TRIP_COLUMNS)
     if rows.isEmpty():
         raise ValueError(f"raw zone holds no rows for month {month}")
     return rows
 
 
-def latest_month(spark: SparkSession, data_dir: str) -> str:
-    """The latest month named by a current delivery object."""
-    objects = current_objects(T.landed_files(spark, data_dir))
-    row = objects.agg(F.max("month_key")).first()
-    if row is None or row[0] is None:
-        raise ValueError("no delivery objects")
-    return row[0]
-
-
-def month_scan(spark: SparkSession, data_dir: str, month: str | None = None,
-               out_dir: str | None = None) -> DataFrame:
-    """All trip rows of one raw-zone month (default: the latest month delivered)."""
-    zone = os.path.join(_target(spark, out_dir, "raw_zone"), "zone")
-    ingest_raw_zone(spark, data_dir, zone)
-    return read_month(spark, zone, month or latest_month(spark, data_dir))
-
-
-def _side_counts(rows: DataFrame, by_month: bool = False) -> DataFrame:
-    """Trips per (side, station name): both sides from one scan and one shuffle.
+def _side_counts(rows: DataFrame) -> DataFrame:
+    """Trips per (month, side, station name): both sides from one scan and one shuffle.
 
     Each row is emitted once per side before the aggregate; partial
     aggregation combines a busy station's rows before the shuffle.
     """
-    keys = ["month_key"] if by_month else []
     sides = F.array(
         F.struct(F.lit("departure").alias("side"), F.col("departure_name").alias("station_name")),
         F.struct(F.lit("return").alias("side"), F.col("return_name").alias("station_name")),
     )
     return (
-        rows.select(*keys, F.explode(sides).alias("_s"))
-        .groupBy(*keys, F.col("_s.side").alias("side"), F.col("_s.station_name").alias("station_name"))
+        rows.select("month_key", F.explode(sides).alias("_s"))
+        .groupBy("month_key", F.col("_s.side").alias("side"), F.col("_s.station_name").alias("station_name"))
         .agg(F.count(F.lit(1)).alias("trips"))
     )
 
 
-def export_popularity(counts: DataFrame, out_dir: str) -> dict:
-    """Write departure and return counts as one CSV file each, replacing earlier exports."""
-    dep = counts.where(F.col("side") == "departure").select("station_name", "trips")
-    ret = counts.where(F.col("side") == "return").select("station_name", "trips")
-    return {
-        "departure_counts": out.write_single_csv(
-            dep, os.path.join(out_dir, "departure_counts"), ["Departure station name", "trips_started"]
-        ),
-        "return_counts": out.write_single_csv(
-            ret, os.path.join(out_dir, "return_counts"), ["Return station name", "trips_ended"]
-        ),
-    }
+def export_popularity(counts: DataFrame, months: DataFrame, out_dir: str) -> None:
+    """Write one departure and one return CSV file for each of ``months``, replacing earlier ones.
+
+    A month without trips gets files that hold only the header.  Other months' files stay.
+    """
+    for side, (name, header) in EXPORTS.items():
+        lines = counts.where(F.col("side") == side).select(
+            "month_key", "station_name", F.to_csv(F.struct("station_name", "trips"), {"escape": '"'}).alias("text"))
+        every = months.select("month_key", F.lit(None).cast("string").alias("station_name"),
+                              F.lit(None).cast("string").alias("text"))
+        out.write_lines(lines.unionByName(every).withColumn("header", F.lit(header)),
+                        os.path.join(out_dir, name), ["month_key"], "station_name")
 
 
-def station_popularity(spark: SparkSession, data_dir: str, month: str | None = None,
+def station_popularity(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH,
                        out_dir: str | None = None) -> DataFrame:
     """Trips started and ended per station name for one raw-zone month, exported as CSV."""
     target = _target(spark, out_dir, "station_popularity")
-    zone = os.path.join(target, "zone")
-    ingest_raw_zone(spark, data_dir, zone)
-    month = month or latest_month(spark, data_dir)
-    rows = read_month(spark, zone, month)
+    rows = month_scan(spark, data_dir, month, target).withColumn("month_key", F.lit(month))
     counts = _side_counts(rows).checkpoint(eager=True)
     total = counts.where(F.col("side") == "departure").agg(F.sum("trips")).first()[0]
     log.info("station popularity %s: %d trips", month, total)
-    export_popularity(counts, os.path.join(target, "metrics"))
+    export_popularity(counts, spark.range(1).select(F.lit(month).alias("month_key")),
+                      os.path.join(target, "metrics"))
+    return counts.select("side", "station_name", "trips")
+
+
+def refresh_popularity(spark: SparkSession, files: DataFrame, trips: DataFrame, target: str,
+                       since: str | None = None) -> DataFrame:
+    """Bring the raw zone and the monthly exports under ``target`` up to date; counts of the months redone.
+
+    With ``since``, only months with a current object landed at or after that time are read and
+    exported again; without it, all months are.
+    """
+    shared_dir(spark)
+    objects = current_objects(files)
+    if since is not None:
+        late = objects.where(F.col("modified_at") >= F.lit(since).cast("timestamp_ntz"))
+        objects = objects.join(late.select("month_key").distinct(), "month_key", "left_semi")
+    objects = objects.checkpoint(eager=True)
+    zone = os.path.join(target, "zone")
+    ingest_objects(spark, objects, trips, zone)
+    counts = _side_counts(read_zone(spark, zone, objects)).checkpoint(eager=True)
+    export_popularity(counts, objects.select("month_key").distinct(), os.path.join(target, "metrics"))
     return counts
 
 
 def station_popularity_all_months(spark: SparkSession, data_dir: str,
                                   out_dir: str | None = None) -> DataFrame:
-    """Station popularity of every raw-zone month in one run; exports per month."""
-    target = _target(spark, out_dir, "station_popularity_all_months")
-    zone = os.path.join(target, "zone")
-    ingest_raw_zone(spark, data_dir, zone)
-    rows = spark.read.parquet(zone)
-    counts = _side_counts(rows, by_month=True).checkpoint(eager=True)
-    exports = counts.select(
-        "month_key", "side", "station_name", "trips",
-    )
-    out.write_month_partitions(exports, os.path.join(target, "metrics"))
-    return counts
+    """Station popularity of every raw-zone month in one run; two export files per month."""
+    return refresh_popularity(spark, T.landed_files(spark, data_dir), T.trips(spark, data_dir),
+                              _target(spark, out_dir, "station_popularity_all_months"))
 
 
 # Quality outputs ---------------------------------------------------------------------
@@ -292,6 +327,29 @@ def decode_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return records
 
 
+def inbox_metrics(spark: SparkSession, inbox: str, table: str, clock: str | None = None,
+                  landed: str = "modified_at", version: str = "file_path") -> DataFrame:
+    """Upsert the daily means of each trip CSV file under ``inbox`` into the metrics table.
+
+    A file is rejected whole if a departure can't be read or a measure column is missing; the
+    rejected files are listed beside the table.  Each day takes the newest file that holds it:
+    ``landed`` and, on ties, ``version`` name the columns that order files, which can be columns
+    of the folder names.
+    """
+    trips, _, files = read_trip_files(spark, inbox)
+    files = files.select("file_path", F.col(landed).alias("modified_at"), F.col(version).alias("file_id"),
+                         F.col("file_path").alias("object_key"), "header",
+                         csv.has_measures(F.col("header_fields")).alias("_complete"))
+    complete = files.where("_complete").drop("_complete")
+    rows = join_lookup(trips, complete.select("file_path", "file_id"), "file_path")
+    items, verdicts = M.file_items(rows, complete, M.clock_text(clock))
+    rejected = verdicts.where(~F.col("accepted")).select("object_key", "reason").unionByName(
+        files.where(~F.col("_complete")).select("object_key", F.lit("no_measure_column").alias("reason")))
+    out.write_table(rejected, os.path.join(os.path.dirname(table), "rejected_files"))
+    metrics_table.upsert(spark, table, items)
+    return metrics_table.read(spark, table)
+
+
 # Metrics table -------------------------------------------------------------------------
 
 def _seed_table(spark: SparkSession, data_dir: str, table: str | None, name: str) -> str:

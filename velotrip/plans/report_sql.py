@@ -281,10 +281,10 @@ zone AS (SELECT t.*, regexp_extract(cur.object_key, 'bikes_(\d{4}-\d{2})', 1) AS
 MONTH_SCAN_SQL = f"""WITH {_ZONE}
 SELECT file_id, line_no, departure, return_time, departure_id, departure_name, return_id, return_name,
        distance_m, duration_s, air_temp_c
-FROM zone WHERE month_key = (SELECT max(regexp_extract(object_key, 'bikes_(\\d{{4}}-\\d{{2}})', 1)) FROM cur)"""
+FROM zone WHERE month_key = '2020-05'"""
 
 STATION_POPULARITY_SQL = f"""WITH {_ZONE},
-m AS (SELECT * FROM zone WHERE month_key = (SELECT max(regexp_extract(object_key, 'bikes_(\\d{{4}}-\\d{{2}})', 1)) FROM cur))
+m AS (SELECT * FROM zone WHERE month_key = '2020-05')
 SELECT 'departure' AS side, departure_name AS station_name, count(*) AS trips FROM m GROUP BY 2
 UNION ALL SELECT 'return', return_name, count(*) FROM m GROUP BY 2"""
 

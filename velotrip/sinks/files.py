@@ -1,4 +1,4 @@
-"""File sinks: single-file CSV exports, month-partitioned zones and written tables.
+"""File sinks: CSV files with their own headers, month-partitioned zones and written tables.
 
 Write options are set on each writer, never on the session, so a job's
 output does not depend on the settings of whoever runs it.  Month-partitioned
@@ -8,72 +8,63 @@ writes and leaves the other months alone, so it never doubles rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-# CSV writer options that keep text exactly as it is: quotes escaped by
-# doubling, no trimming of leading or trailing spaces, wall-clock times with
-# their full precision.
-CSV_WRITE_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
-    "nullValue": "",
-    "emptyValue": '""',
-}
 
-# Matching reader options for CSV written by this module.
-CSV_READ_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "enforceSchema": "false",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
-
-def write_single_csv(df: DataFrame, path: str, headers: list[str] | None = None) -> str:
-    """Write ``df`` as one CSV file with a header under the folder ``path``, replacing it.
-
-    For small results only (station counts, reports): the rows are moved to
-    one task after the aggregate has run in parallel.
-    """
-    out = df.toDF(*headers) if headers else df
-    out.repartition(1).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
-    return path
-
-
-def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read CSV written by this module; every value is text unless ``schema`` says otherwise."""
-    reader = spark.read.options(**CSV_READ_OPTIONS)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
-
-
-def write_month_partitions(df: DataFrame, path: str, month_col: str = "month_key",
-                           fmt: str = "csv") -> str:
+def write_month_partitions(df: DataFrame, path: str, month_col: str = "month_key") -> str:
     """Write ``df`` partitioned by month, replacing only the months present in ``df``.
 
     Rows are rebalanced on the month first (the ``rebalance`` hint, which
     adaptive execution splits when a month is large), so a busy month is
     spread over several tasks and files instead of landing in one.
     """
-    writer = (
+    (
         df.hint("rebalance", month_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(month_col)
+        .parquet(path)
     )
-    if fmt == "csv":
-        writer.options(**CSV_WRITE_OPTIONS).csv(path)
-    else:
-        writer.parquet(path)
     return path
 
 
+def written_partitions(spark: SparkSession, path: str, parts: list[str]) -> DataFrame:
+    """The partitions that hold files under ``path``, as text columns; files are listed, not read."""
+    names = ", ".join(f"{c} string" for c in parts)
+    schema = f"path string, modificationTime timestamp, length long, content binary, {names}"
+    try:
+        files = spark.read.format("binaryFile").schema(schema).load(path)
+    except AnalysisException:  # nothing was written yet
+        return spark.createDataFrame([], names)
+    return files.select(*parts).distinct()
+
+
+def write_lines(rows: DataFrame, path: str, parts: list[str], order: str) -> None:
+    """Write ready CSV lines as one file per partition, each starting with its own header.
+
+    ``rows`` holds the partition columns, an ``order`` column, ``header`` and ``text``; a row
+    without text only makes sure that its partition has a file.  Partitions in ``rows`` are
+    replaced, others stay.
+    """
+    # Columns that can't be null keep Spark from sorting once more, without ``order``, before it writes.
+    rows = rows.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in parts],
+                       order, "header", "text")
+    first = F.row_number().over(Window.partitionBy(*parts).orderBy(order)) == 1
+    line = F.when(first, F.concat_ws("\n", "header", "text")).otherwise(F.col("text"))
+    (
+        rows.withColumn("value", line)
+        .where(F.col("value").isNotNull())
+        .sortWithinPartitions(*parts, order)
+        .select("value", *parts)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*parts)
+        .text(path)
+    )
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> str:
     """Write ``df`` as a Parquet table at ``path``, replacing what is there."""
     writer = df.write.mode("overwrite")
