@@ -156,6 +156,14 @@ def file_arrival_latency(events: DataFrame, files: DataFrame) -> DataFrame:
     return first.select("file_id", "object_key", "first_received_at", latency.cast("double").alias("latency_s"))
 
 
+def versions_by_message(records: DataFrame, files: DataFrame) -> DataFrame:
+    """``message_id`` and ``file_id`` of the raw CSV versions in force when each message was received."""
+    at = ["bucket", "object_key", "received_at"]
+    receipts = records.select(*at).distinct()
+    named = version_in_force(raw_csv_versions(files), receipts, "received_at").where(F.col("file_id").isNotNull())
+    return records.select("message_id", *at).join(named.distinct(), at).select("message_id", "file_id").distinct()
+
+
 def versions_named_by(records: DataFrame, files: DataFrame) -> DataFrame:
     """Distinct ``file_id`` of the raw CSV versions in force when each record was received."""
     receipts = records.select("bucket", "object_key", "received_at").distinct()
