@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from velotrip.sinks.storage import shared_dir
+
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_COPIES = 3
 CHUNKS = 64
@@ -61,23 +63,25 @@ def source_targets(sizes: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
                                             F.col("cap")).alias("target"))
 
 
-def plan_copies(docs: DataFrame, max_copies: int = MAX_COPIES, seed: int = SEED) -> DataFrame:
+def plan_copies(docs: DataFrame, max_copies: int = MAX_COPIES, seed: int = SEED,
+                size: Column | None = None) -> DataFrame:
     """The documents with a struct column ``_mix``: size, source_size, target and copies.
 
-    Null texts have size 0; a null source is a source of its own; equal rows may get different
+    ``size`` is the number of words where that is known already.  Null texts have size 0; a null source is a source of its own; equal rows may get different
     numbers of copies.  Reruns over the same rows agree: the order depends on the rows only.
     All other columns, whatever their names, are carried along.
     """
-    size, order = word_count(F.col("text")), F.xxhash64(F.lit(seed), "doc_id")
+    shared_dir(docs.sparkSession)
     sized = docs.withColumns({
-        "_size": size, "_order": order,
+        "_size": word_count(F.col("text")) if size is None else size, "_order": F.xxhash64(F.lit(seed), "doc_id"),
         "_source": F.coalesce(F.concat(F.lit("="), "source"), F.lit("")),
     })
     # Sixteen size classes to each doubling; the documents of a class are dealt over hashed chunks.
     size_class = F.floor(16 * F.log2(F.col("_size") + 1)).cast("long")
     sized = sized.withColumn("_chunk", size_class * CHUNKS + F.pmod("_order", F.lit(CHUNKS)))
+    # Used twice; counted once.
     chunks = sized.groupBy("_source", "_chunk").agg(
-        F.first("source").alias("source"), F.count(F.lit(1)).alias("n"), F.sum("_size").alias("words"))
+        F.first("source").alias("source"), F.count(F.lit(1)).alias("n"), F.sum("_size").alias("words")).checkpoint()
     earlier = Window.partitionBy("_source").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     starts = chunks.select("_source", "_chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_start"))
     targets = source_targets(
@@ -100,7 +104,9 @@ def plan_copies(docs: DataFrame, max_copies: int = MAX_COPIES, seed: int = SEED)
 
 def mix_report(docs: DataFrame) -> DataFrame:
     """doc_id, size, source_size, target and the words taken, per row of ``docs``."""
-    return plan_copies(docs).select("doc_id", "_mix.size", "_mix.source_size", "_mix.target",
+    shared_dir(docs.sparkSession)
+    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("words")).checkpoint()
+    return plan_copies(sizes, size=F.col("words")).select("doc_id", "_mix.size", "_mix.source_size", "_mix.target",
                                     (F.col("_mix.copies") * F.col("_mix.size")).alias("taken"))
 
 
