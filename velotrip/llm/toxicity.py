@@ -13,7 +13,6 @@ chance, several hardly.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -76,15 +75,16 @@ def labelled_words(texts: list[bytes], toxic: np.ndarray, most: int = TRAINING_W
 
     A word is counted once for each word it follows, so copies of a text add nothing.
     """
-    company: tuple[dict, dict] = defaultdict(set), defaultdict(set)
+    numbers: dict[bytes, int] = {b"": 0}
+    pairs: tuple[list, list] = [], []
     for text, label in zip(texts, toxic):
-        words = text_words(text)
-        for before, word in zip([b"", *words], words):
-            company[int(label)][word].add(before)
+        at = np.array([0] + [numbers.setdefault(w, len(numbers)) for w in text_words(text)], np.int64)
+        pairs[int(label)].append(np.unique(at[:-1] << 32 | at[1:]))
+    words = np.array(sorted(numbers.keys() - {b""}), object)
+    order = np.array([numbers[w] for w in words], np.int64)
+    good, bad = (np.bincount(np.unique(np.concatenate([np.empty(0, np.int64), *found])) & 0xFFFFFFFF,
+                             minlength=len(numbers))[order].astype(float) for found in pairs)
     share = min(max(toxic.mean() if len(toxic) else 0, 0.01), 0.9)
-    words = sorted(company[0].keys() | company[1].keys())
-    bad = np.array([len(company[1].get(w, ())) for w in words], float)
-    good = np.array([len(company[0].get(w, ())) for w in words], float)
     # How much likelier the counts are if 19 of 20 texts with the word are toxic than if it says nothing.
     evidence = bad * np.log(0.95 / share) + good * np.log(0.05 / (1 - share))
     is_toxic = evidence > np.log(max(len(words), 1)) + 3
@@ -135,7 +135,8 @@ class SubsequenceMachine:
         """Slopes and a shift that turn a text's worst margins into a probability (logistic regression)."""
         if not len(texts):
             return
-        x = self._worst(texts)
+        # A few texts at a time: the driver never holds the words of all.
+        x = np.concatenate([self._worst(texts[i:i + 100]) for i in range(0, len(texts), 100)])
         w = np.zeros(x.shape[1])
         for _ in range(50):
             p = 1 / (1 + np.exp(-x @ w))
