@@ -6,7 +6,7 @@ similarity of 0.8.
 1. Each text gives its set's fingerprint and two small collections of MinHash
    bands.  Equal sets collapse to their smallest document id.
 2. A table key is a band of the first collection together with one of the
-   second, so 8 + 8 bands give 64 tables.  Bands that nobody shares are dropped
+   second, so 12 + 12 bands give 144 tables.  Bands that nobody shares are dropped
    before keys are formed.  All documents under a key are tied to its smallest
    id, never to each other, and the ties' components are the candidate groups.
 3. Within a candidate group the full sets are compared, exactly.  Groups over
@@ -33,7 +33,8 @@ from velotrip.sinks.storage import shared_dir
 
 SHINGLE_WORDS = 4
 SIMILARITY_PERCENT = 80
-BANDS, BAND_ROWS = 8, 2
+# Six minima make a key, so that texts with little in common hardly ever share one, however many there are.
+BANDS, BAND_ROWS = 12, 3
 # Documents and shingles in a block of sets that are compared in one task.
 BLOCK_DOCS, BLOCK_SHINGLES = 1000, 2_000_000
 
@@ -49,7 +50,8 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _HALF)
 
 
-_SEEDS = _mix(np.arange(1, 2 * BANDS * BAND_ROWS + 1, dtype=np.uint64) * _STEP)
+# Shingles are well-mixed hashes, so an odd factor is enough to order them anew.
+_FACTORS = _mix(np.arange(1, 2 * BANDS * BAND_ROWS + 1, dtype=np.uint64) * _STEP) | np.uint64(1)
 
 
 def shingle_set(text: bytes, width: int = SHINGLE_WORDS) -> np.ndarray:
@@ -68,7 +70,7 @@ def shingle_set(text: bytes, width: int = SHINGLE_WORDS) -> np.ndarray:
 
 def _signature(shingles: np.ndarray) -> np.ndarray:
     """The bands of both collections, each a hash of its minima."""
-    minima = np.array([_mix(shingles ^ seed).min() for seed in _SEEDS]).reshape(2 * BANDS, BAND_ROWS)
+    minima = np.array([(shingles * factor).min() for factor in _FACTORS]).reshape(2 * BANDS, BAND_ROWS)
     band = minima[:, 0]
     for k in range(1, BAND_ROWS):
         band = _mix(band) * _STEP + minima[:, k]
@@ -96,7 +98,7 @@ def candidate_ties(sets: DataFrame) -> DataFrame:
     bands = sets.select(F.col("doc_id").alias("a"), F.posexplode("bands").alias("slot", "band"))
     shared = bands.groupBy("slot", "band").agg(F.min("a").alias("low"), F.max("a").alias("high")) \
         .where("low < high").select("slot", "band")
-    # At most 16 bands a document meet here again.
+    # At most 24 bands a document meet here again.
     usable = bands.join(shared, ["slot", "band"]).groupBy("a").agg(
         F.collect_set(F.when(F.col("slot") < BANDS, F.struct("slot", "band"))).alias("left"),
         F.collect_set(F.when(F.col("slot") >= BANDS, F.struct("slot", "band"))).alias("right"))
