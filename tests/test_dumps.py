@@ -97,7 +97,7 @@ def dumps(spark, sf_dir):
 
 def test_csv_scan_raw_matches_python_parser(spark, sf_dir, dumps):
     want = sorted((name, no, *f) for name, (_, recs, _) in dumps.items() for no, f in recs)
-    got = sorted(tuple(r) for r in reports.csv_scan_raw(spark, sf_dir).collect())
+    got = sorted(tuple(r) for r in jobs.csv_scan_raw(spark, sf_dir).collect())
     assert got == want
 
 
@@ -110,7 +110,7 @@ def test_rejects_match_python_parser(spark, sf_dir, dumps):
 def test_odd_dump_lines_match_python_parser(spark, odd_dir):
     parsed = python_dumps(spark, odd_dir)
     want = sorted((name, no, *f) for name, (_, recs, _) in parsed.items() for no, f in recs)
-    got = sorted(tuple(r) for r in reports.csv_scan_raw(spark, odd_dir).collect())
+    got = sorted(tuple(r) for r in jobs.csv_scan_raw(spark, odd_dir).collect())
     assert got == want
     want_rej = sorted(r for _, (_, _, rej) in parsed.items() for r in rej)
     got_rej = sorted(tuple(r) for r in reports.raw_line_rejects(spark, odd_dir).collect())

@@ -119,6 +119,13 @@ def split_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
                                      for c in ("rejected", "dropped", "written", "months")])
 
 
+def csv_scan_raw(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Dump records bound by position, every value as text; lines left out are listed in ``rejected_lines``."""
+    lines = T.raw_lines(spark, data_dir)
+    out.write_table(D.rejected_lines(lines), os.path.join(_target(spark, out_dir, "csv_scan_raw"), "rejected_lines"))
+    return D.raw_records(lines)
+
+
 def csv_scan_typed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed dump records; records with non-numeric id or measure text go to a quarantine table."""
     typed, quarantine = D.typed_records(T.raw_lines(spark, data_dir))

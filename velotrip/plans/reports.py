@@ -19,6 +19,7 @@ from velotrip.operators import quality as Q
 from velotrip.operators import routes as R
 from velotrip.operators import series as S
 from velotrip.operators import stations as ST
+from velotrip.operators import usage as U
 from velotrip.sources import dumps as D
 from velotrip.sources import tables as T
 
@@ -282,11 +283,6 @@ def raw_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.rejected_lines(T.raw_lines(spark, data_dir))
 
 
-def csv_scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dump records bound by position, every value as text."""
-    return D.raw_records(T.raw_lines(spark, data_dir))
-
-
 def resolve_time_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time column and measure presence per landed object and dump header."""
     from velotrip.functions import csv_records as csv
@@ -306,6 +302,38 @@ def resolve_time_column(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Use of stations and fleet ---------------------------------------------------------
+
+def station_stock_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes and free docks each station needs at the start of each day."""
+    return U.stock_plan(_trips(spark, data_dir))
+
+
+def station_quiet_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest stretch without use of each station and year."""
+    return U.quiet_spells(_trips(spark, data_dir))
+
+
+def bikes_on_road(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most trips under way at once on each day."""
+    return U.bikes_on_road(_trips(spark, data_dir))
+
+
+def route_detours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance ridden on each route against the straight line."""
+    return U.route_detours(_trips(spark, data_dir), T.stations(spark, data_dir))
+
+
+def unstorable_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File days whose mean speed would be infinite."""
+    return U.unstorable_days(_trips(spark, data_dir))
+
+
+def restated_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily figures of re-landed files before and after."""
+    return U.restated_days(T.landed_files(spark, data_dir), _trips(spark, data_dir))
+
+
 # Notifications ---------------------------------------------------------------------
 
 def decode_arrivals_first_only(spark: SparkSession, data_dir: str) -> DataFrame:
