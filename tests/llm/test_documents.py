@@ -110,6 +110,31 @@ def test_repeated_passages_leave_the_first(spark):
     assert 8 not in {r.doc_id for r in line_dedup.drop_repeated(frame(spark, texts)).collect()}
 
 
+def test_repeated_passages_inside_lines(spark):
+    """Every window of 40 words that occurred before goes, and nothing else; the texts are made up."""
+    r = random.Random(4)
+    fresh = lambda n: [f"n{r.random()}" for _ in range(n)]
+    shared, other = fresh(60), fresh(45)
+    texts = [fresh(30) + shared[10:40] + fresh(20), fresh(33) + shared + fresh(41), fresh(7) + shared + fresh(50),
+             shared[:39] + fresh(9), fresh(5) + shared[20:] + fresh(5) + other, other[:44] + fresh(1), fresh(3) + ["x"] * 100]
+    seen, expected = set(), []
+    for text in texts:
+        gone, own = set(), {}
+        for k in range(len(text) - 39):
+            window = tuple(text[k:k + 40])
+            if window in seen or k >= own.setdefault(window, k) + 40:
+                gone |= set(range(k, k + 40))
+        seen |= set(own)
+        expected.append([w for k, w in enumerate(text) if k not in gone])
+    assert [len(a) - len(b) for a, b in zip(texts, expected)] == [0, 0, 60, 0, 40, 44, 60]
+    # Line breaks differ between the copies and leave parts of lines at both ends; the last text has none,
+    # as its lines would be alike.
+    laid = ["".join(w + ("\n" if (k + 3 * i) % 17 == 16 and i < 6 else " ") for k, w in enumerate(t)) for i, t in enumerate(texts)]
+    rows = {x.doc_id: x for x in line_dedup.passage_report(frame(spark, laid)).collect()}
+    assert [rows[i].text.split() for i in range(len(texts))] == expected
+    assert laid[2][rows[2].removed[0].begin:rows[2].removed[0].end].split() == shared
+
+
 def test_mix_meets_targets(spark):
     r = random.Random(7)
     rows = [(i, "w " * r.randint(0, 40), r.choice(["a", "a", "a", "b", "c", None])) for i in range(3000)]

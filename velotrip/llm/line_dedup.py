@@ -1,87 +1,251 @@
-"""Remove passages that earlier documents already hold, line by line.
+"""Remove passages that earlier documents, or earlier parts of the same text, already hold.
 
-Lines are normalised (lower case, single spaces) and hashed to 128 bits.  Each
-digest's earliest occurrence, by document id and place in the text, stays.
-Later ones are removed where they make up a passage: a run of such lines with
-at least ``LEAST_WORDS`` words together.  Short stock lines that stand alone
-are left in place.
+Words are compared in lower case, whatever the space between them.  Two kinds of units count as
+repeated where they occurred before, by document id and place in the text:
+
+* whole lines, and
+* windows of ``LEAST_WORDS`` words, wherever they start and end.
+
+Touching units make up a passage, which is removed if it has ``LEAST_WORDS`` words or more.  So
+every repeated passage of that length is found with its exact bounds, while short stock lines that
+stand alone are left in place.
+
+Not every window is shuffled.  Each text first gives anchors: windows of half the length, picked
+where their hash is the smallest of its neighbourhood.  Equal long windows hold an equal anchor, so
+only those around an anchor that occurs twice are compared.  The comparisons return each unit's
+first occurrence, one row however often the unit occurs.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable, Iterator
+
+import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from velotrip.llm.texts import map_texts
+from velotrip.llm.texts import ROWS_AT_ONCE, WordHashes, map_texts
 from velotrip.operators.joins import join_lookup
 from velotrip.sinks.storage import shared_dir
 
 LEAST_WORDS = 40
 
-LINE = pa.struct([("place", pa.int32()), ("begin", pa.int64()), ("end", pa.int64()),
-                  ("words", pa.int32()), ("digest", pa.binary())])
+UNITS = "places array<int>, digests array<long>"
+REMOVED = "array<struct<begin:bigint,end:bigint,words:bigint>>"
 
+_STEP, _HALF = np.uint64(0x9E3779B97F4A7C15), np.uint64(32)
+_WORDS = WordHashes()
 
-def text_lines(text: str) -> list[tuple]:
-    """(place, begin, end, words, digest) of every line that has a word; offsets in characters.
 
-    ``end`` takes in the line's end, so that a removed line leaves no gap.
-    """
-    found, at = [], 0
-    for line in text.split("\n"):
-        end = min(at + len(line) + 1, len(text))
-        words = line.lower().split()
-        if words:
-            found.append((len(found), at, end, len(words), xxhash.xxh3_128_digest(" ".join(words).encode())))
-        at = end
-    return found
+def text_words(text: str) -> tuple[list[str], dict[int, int]]:
+    """The words in lower case, and for each line that has any the numbers of its first word and the next line's."""
+    words, lines = [], {}
+    for line in text.lower().split("\n"):
+        found = line.split()
+        if found:
+            lines[len(words)] = len(words) + len(found)
+            words += found
+    return words, lines
 
 
-def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """(doc_id, removed): the spans of each document's passages that occurred before, in order.
+def word_hashes(words: list[str]) -> np.ndarray:
+    return np.fromiter(map(_WORDS.__getitem__, words), np.uint64, len(words))
 
-    Only documents with such passages are returned.  Documents without an id have no rank and keep
-    their text, and rows that repeat an id count as one document.
-    """
-    def compute(texts: list[bytes]) -> list:
-        rows = [[dict(zip(("place", "begin", "end", "words", "digest"), x))
-                 for x in text_lines(t.decode("utf-8", "replace"))] for t in texts]
-        return [pa.array(rows, pa.list_(LINE))]
 
-    lines = map_texts(docs.where("doc_id is not null"), compute,
-                      "lines array<struct<place:int,begin:long,end:long,words:int,digest:binary>>")
-    lines = lines.select("doc_id", F.explode("lines").alias("line")).select("doc_id", "line.*")
+def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """64-bit hashes of all windows of ``width`` words, put together from parts of 1, 2, 4... words."""
+    def chain(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        a = (a ^ (a >> _HALF)) * _STEP
+        return (a ^ (a >> _HALF)) * _STEP + b
+
+    count = len(words) - width + 1
+    if count < 1:
+        return np.empty(0, np.uint64)
+    whole, taken, part, size = np.full(count, width, np.uint64), 0, words, 1
+    while True:
+        if width & size:
+            whole = chain(whole, part[taken:taken + count])
+            taken += size
+        if 2 * size > width:
+            return chain(whole, np.uint64(0))
+        part = chain(part[:-size], part[size:])
+        size *= 2
+
+
+def sliding(best: Callable, values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum or maximum of every ``width`` neighbours."""
+    size = 1
+    while 2 * size <= width:
+        values = best(values[:-size], values[size:])
+        size *= 2
+    return best(values[:len(values) - width + size], values[width - size:]) if size < width else values
+
+
+def anchors(words: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """(places, hashes) of windows of half the length; every ``least_words`` words hold one that their content decides."""
+    width = (least_words + 1) // 2
+    among = least_words - width + 1
+    hashes = window_hashes(words, width)
+    if len(hashes) < among:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    lowest = np.pad(sliding(np.minimum, hashes, among), among - 1)
+    at = np.flatnonzero(hashes == sliding(np.maximum, lowest, among))
+    return at, hashes[at]
+
+
+def windows_around(words: np.ndarray, found: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """(places, hashes) of the long windows that hold one of the anchors at ``found``."""
+    hashes = window_hashes(words, least_words)
+    before = least_words - (least_words + 1) // 2
+    edges = np.zeros(len(words) + 2, np.int64)
+    np.add.at(edges, np.maximum(found - before, 0), 1)
+    np.add.at(edges, found + 1, -1)
+    at = np.flatnonzero(edges.cumsum()[:len(hashes)])
+    return at, hashes[at]
+
+
+def unit_lists(found: list[tuple[np.ndarray, np.ndarray]]) -> list[pa.Array]:
+    """Places and hashes of each text as two list columns."""
+    ends = pa.array(np.cumsum([0] + [len(at) for at, _ in found]), pa.int32())
+    join = lambda k, kind: np.concatenate([np.empty(0, kind)] + [x[k].astype(kind) for x in found])
+    return [pa.ListArray.from_arrays(ends, pa.array(join(0, np.int32))),
+            pa.ListArray.from_arrays(ends, pa.array(join(1, np.uint64).view(np.int64)))]
+
+
+def first_units(units: DataFrame) -> DataFrame:
+    """(doc_id, place, alone): the first occurrence of each digest, and whether it is the only one."""
     rank = F.struct("doc_id", "place")
-    repeated = lines.groupBy("digest").agg(F.min(rank).alias("first"), F.max(rank).alias("last")) \
-        .where("first < last").select("digest", "first")
-    later = lines.join(repeated, "digest").where(rank > F.col("first")).select("doc_id", "place", "begin", "end", "words")
-    # Neighbouring places less their rank among the document's repeated lines give one number a run.
-    run = F.col("place") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("place"))
-    passages = later.distinct().withColumn("run", run).groupBy("doc_id", "run").agg(
-        F.min("begin").alias("begin"), F.max("end").alias("end"), F.sum("words").alias("words")) \
-        .where(F.col("words") >= least_words)
-    return passages.groupBy("doc_id").agg(
-        F.array_sort(F.collect_list(F.struct("begin", "end", "words"))).alias("removed"))
+    return units.select("doc_id", F.explode(F.arrays_zip("places", "digests")).alias("unit")) \
+        .select("doc_id", F.col("unit.places").alias("place"), F.col("unit.digests").alias("digest")) \
+        .groupBy("digest").agg(F.min(rank).alias("first"), F.max(rank).alias("last")) \
+        .select("first.*", (F.col("first") == F.col("last")).alias("alone"))
+
+
+def repeated_units(docs: DataFrame, least_words: int) -> DataFrame:
+    """(doc_id, again): places of anchors that occur twice, doubled, and of lines that occurred before, doubled plus one."""
+    def compute(texts: list[bytes]) -> list:
+        _WORDS.trim()
+        found = []
+        for text in texts:
+            words, lines = text_words(text.decode("utf-8", "replace"))
+            at, hashes = anchors(word_hashes(words), least_words)
+            # Longer lines are found by their windows.
+            short = [(2 * a + 1, xxhash.xxh3_64_intdigest(" ".join(words[a:b])))
+                     for a, b in lines.items() if b - a < least_words]
+            places, digests = zip(*short) if short else ((), ())
+            found.append((np.append(2 * at, np.array(places, np.int64)),
+                          np.append(hashes, np.array(digests, np.uint64))))
+        return unit_lists(found)
+
+    units = map_texts(docs, compute, UNITS).checkpoint()
+    new = first_units(units).where(F.col("alone") | (F.col("place") % 2 == 1)) \
+        .groupBy("doc_id").agg(F.collect_list("place").alias("new"))
+    again = F.array_except("places", F.coalesce("new", F.array().cast("array<int>")))
+    return units.select("doc_id", "places").join(new, "doc_id", "left").select("doc_id", again.alias("again")) \
+        .where(F.size("again") > 0).groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("again"))).alias("again"))
+
+
+def first_windows(docs: DataFrame, again: DataFrame, least_words: int) -> DataFrame:
+    """(doc_id, starts, ends): runs of places whose long windows occur there first, among those around repeated anchors."""
+    def compute(texts: list[bytes], again: list[list[int]]) -> list:
+        _WORDS.trim()
+        found = []
+        for text, places in zip(texts, again):
+            places = np.array(places, np.int64)
+            words = word_hashes(text_words(text.decode("utf-8", "replace"))[0])
+            at, hashes = windows_around(words, places[places % 2 == 0] // 2, least_words)
+            hashes, first = np.unique(hashes, return_index=True)
+            found.append((at[first], hashes))
+        return unit_lists(found)
+
+    texts = join_lookup(docs.select("doc_id", "text"), again, "doc_id")
+    units = map_texts(texts, compute, UNITS, keep=("doc_id", "again"), given=("again",))
+    places = first_units(units).groupBy("doc_id").agg(F.array_sort(F.collect_list("place")).alias("places"))
+
+    def edges(step: int) -> Column:
+        inside = lambda x, k: F.coalesce(F.get("places", k + step) == x + step, F.lit(False))
+        return F.filter("places", lambda x, k: ~inside(x, k))
+
+    return places.select("doc_id", edges(-1).alias("starts"), edges(1).alias("ends"))
+
+
+def text_passages(text: str, again: list[int], starts: list[int], ends: list[int], least_words: int) -> list[tuple]:
+    """(begin, end, words) of the passages to remove, in order; offsets in characters.
+
+    A passage that starts with a line takes in the line's indentation, and the line break where it also
+    ends with one, so that removed lines leave no gap.
+    """
+    words, lines = text_words(text)
+    places = np.array(again, np.int64)
+    at, hashes = windows_around(word_hashes(words), places[places % 2 == 0] // 2, least_words)
+    edges = np.zeros(len(words) + 1, np.int64)
+    if len(at):
+        first = np.zeros(len(words) + 1, bool)
+        for a, b in zip(starts, ends):
+            first[a:b + 1] = True
+        _, index, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+        own = at[index][inverse]
+        # What repeats within the text may not overlap its first occurrence, which stays.
+        later = at[~first[own] | (at >= own + least_words)]
+        edges[later] += 1
+        edges[later + least_words] -= 1
+    for a in places[places % 2 == 1] // 2:
+        if a in lines:
+            edges[a] += 1
+            edges[lines[a]] -= 1
+    covered = np.flatnonzero(np.diff(edges.cumsum() > 0, prepend=False)).reshape(-1, 2)
+    covered = covered[covered[:, 1] - covered[:, 0] >= least_words]
+    if not len(covered):
+        return []
+    spans, line_ends, found = [m.span() for m in re.finditer(r"\S+", text)], set(lines.values()), []
+    for a, b in covered.tolist():
+        begin, end = spans[a][0], spans[b - 1][1]
+        if a in lines:
+            begin = text.rfind("\n", 0, begin) + 1
+            if b in line_ends:
+                end = text.find("\n", end) + 1 or len(text)
+        found.append((begin, end, b - a))
+    return found
 
 
 def remove_repeated(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """The documents without repeated passages, and a column ``_removed`` with the passages' original spans.
 
     ``_removed`` is an array of (begin, end, words), empty where nothing was removed; null texts stay null.
+    Documents without an id have no rank and keep their text, and rows that repeat an id count as one document.
     """
     shared_dir(docs.sparkSession)
-    spans = repeated_passages(docs, least_words).withColumnRenamed("removed", "_spans") \
-        .withColumnRenamed("doc_id", "_id").checkpoint()
-    joined = join_lookup(docs, spans, docs["doc_id"] == spans["_id"], "left")
-    cut = F.aggregate(F.reverse("_spans"), docs["text"], lambda t, s: F.concat(
-        F.substring(t, F.lit(1), s["begin"].cast("int")),
-        F.substring(t, (s["end"] + 1).cast("int"), F.length(t))))
-    nothing = F.array().cast("array<struct<begin:bigint,end:bigint,words:bigint>>")
-    return joined.select(
-        *[F.coalesce(cut, docs["text"]).alias("text") if c == "text" else docs[c] for c in docs.columns],
-        F.coalesce("_spans", nothing).alias("_removed"))
+    known = docs.where("doc_id is not null")
+    again = repeated_units(known, least_words).checkpoint()
+    marks = again.join(first_windows(known, again, least_words), "doc_id", "left") \
+        .select(F.col("doc_id").alias("_id"), F.col("again").alias("_again"), F.col("starts").alias("_starts"),
+                F.col("ends").alias("_ends")).checkpoint()
+    joined = join_lookup(docs, marks, docs["doc_id"] == marks["_id"], "left").drop("_id")
+    width, at = len(docs.columns), docs.columns.index("text")
+    schema = StructType(docs.schema.fields + StructType.fromDDL(f"_removed {REMOVED}").fields)
+    removed_type = pa.list_(pa.struct([(name, pa.int64()) for name in ("begin", "end", "words")]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                _WORDS.trim()
+                columns, removed = part.columns[:width], [[]] * part.num_rows
+                texts = columns[at].to_pylist()
+                for k, (again, starts, ends) in enumerate(zip(*(c.to_pylist() for c in part.columns[width:]))):
+                    if again and texts[k]:
+                        found = text_passages(texts[k], again, starts or [], ends or [], least_words)
+                        removed[k] = [dict(zip(("begin", "end", "words"), x)) for x in found]
+                        kept = zip([0] + [x[1] for x in found], [x[0] for x in found] + [len(texts[k])])
+                        texts[k] = "".join(texts[k][a:b] for a, b in kept)
+                columns[at] = pa.array(texts, columns[at].type)
+                yield pa.RecordBatch.from_arrays(columns + [pa.array(removed, removed_type)], names=schema.names)
+
+    return joined.mapInArrow(run, schema)
 
 
 def passage_report(docs: DataFrame) -> DataFrame:
