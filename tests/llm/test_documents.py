@@ -175,6 +175,21 @@ def test_rule_counts(spark):
         assert rows[i].base_failed == (len(w) < 10 or 100 * len(hit) > 20 * len(w))
 
 
+@pytest.mark.parametrize("junk", [0.3, 0.4])
+def test_junk_does_not_lift_its_own_limit(spark, junk):
+    """Made-up sources in which many texts are full of symbols, or repeat short lines."""
+    r = random.Random(6)
+    line = lambda n: " ".join("".join(r.choices("abcdefgh", k=r.randint(3, 7))) for _ in range(n))
+    clean = lambda: "\n".join(line(12) for _ in range(8)) + " #" * r.randint(0, 1)
+    symbols = lambda: " ".join(w + "#$%" for w in line(60).split())
+    repeats = lambda: "\n".join([line(20) for _ in range(6)] + ["so it goes"] * 5)
+    rows = [(k, (bad if k < junk * 300 else clean)(), "en", source) for source, bad in (("s", symbols), ("r", repeats))
+            for k in range(300)]
+    docs = spark.createDataFrame([(i, *x[1:]) for i, x in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    kept = {x.doc_id for x in quality_rules.judge(docs).where("kept and not base_failed").collect()}
+    assert kept == {i for i, x in enumerate(rows) if x[0] >= junk * 300}
+
+
 def test_token_counts_equal_whole_encoding():
     tokenizer = token_counts.load_tokenizer(queries.tokenizer_file("byte_bpe_50k.json"))
     r = random.Random(1)

@@ -20,7 +20,8 @@ REPEAT_WINDOW = 5
 LEAST_WORDS, MOST_REPEATED_PERCENT = 10, 20
 # A group of fewer documents takes the thresholds of its language.
 LEAST_GROUP = 200
-# A measure fails beyond the median plus so many times the distance from there to the upper quartile...
+# A measure fails beyond the median plus so many times the distance from the lower quartile up to there, which
+# junk in less than half of a group can't stretch beyond what its clean texts have...
 SPREADS = 8.0
 # ...where that distance counts as this much at least.
 LEAST_SPREAD = {"symbols_per_char": 0.005, "chars_per_word": 1.0, "dup_lines_per_line": 0.04, "repeated_share": 0.02}
@@ -88,8 +89,8 @@ def thresholds(measured: DataFrame) -> DataFrame:
 
     def limit(name: str) -> Column:
         sketch = F.when(F.col("n") >= LEAST_GROUP, F.col(name)).otherwise(F.col(f"lang_{name}"))
-        median, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        return median + SPREADS * F.greatest(upper - median, F.lit(LEAST_SPREAD[name]))
+        lower, median = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5))
+        return median + SPREADS * F.greatest(median - lower, F.lit(LEAST_SPREAD[name]))
 
     return sketches.join(by_lang, "lang_key").select(
         "lang_key", "source_key", F.struct(*[limit(k).alias(k) for k in names]).alias("limits"))
