@@ -210,6 +210,27 @@ def test_lattice_sums_all_segmentations():
     assert language_model.Lattice(scores).log_probability("abab") == pytest.approx(np.log(paths("▁abab")))
 
 
+def test_long_words_keep_their_probability():
+    lattice = language_model.Lattice({"": -1.0, "▁": -2.0, "a": -2.0, "bc": -3.0, "<0x62>": -9.0, "<0x63>": -9.0})
+    assert lattice.log_probability("a" * 3000) == pytest.approx(-6003)
+    assert lattice.log_probability("abc" * 1000) == pytest.approx(-3 - 1000 * (2 - np.log(np.exp(-3) + np.exp(-18))))
+
+
+def test_unseen_words_use_the_whole_vocabulary(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    vocabulary = queries.tokenizer_file("piece_bpe_32k.model")
+    pieces = SentencePieceProcessor(model_file=vocabulary)
+    names = {pieces.id_to_piece(k) for k in range(pieces.get_piece_size())
+             if not (pieces.is_control(k) or pieces.is_unknown(k))}
+    words = spark.createDataFrame([("de", b"haus", 3), ("en", b"house", 2), ("en", b"mouse", 1)], "lang string, word binary, n long")
+    scores = language_model.piece_scores(words, vocabulary)
+    assert set(scores) == {"de", "en"}
+    for found in scores.values():
+        assert set(found) == names | {""}
+        assert sum(map(np.exp, found.values())) == pytest.approx(1)
+
+
 def test_language_model_beats_counts(spark):
     """Add-one counts give each unseen word more than its share, which tells only where most words are unseen."""
     docs = queries.table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), "documents")

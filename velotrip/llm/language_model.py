@@ -84,9 +84,8 @@ def piece_scores(words: DataFrame, vocabulary: str) -> dict[str, dict[str, float
     """For each language, natural log-probability of each piece and of a word's end (empty string).
 
     Pieces are counted where the existing tokenizer puts them in the distinct training words, as new
-    words resemble these more than running text.  Pieces that no word of a language needs are left
-    out, but for single characters and bytes, which count a little more.  The result has one entry per
-    language and piece of the vocabulary at most.
+    words resemble these more than running text.  Every piece of the vocabulary counts a little more than
+    that in each language, so that words can also be built from pieces no training word needed.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from sentencepiece import SentencePieceProcessor
@@ -120,8 +119,7 @@ def piece_scores(words: DataFrame, vocabulary: str) -> dict[str, dict[str, float
     scores = {}
     for lang, found in counts.items():
         total = sum(found.values()) + little * len(names)
-        scores[lang] = {name: math.log((found.get(k, 0) + little) / total) for k, name in names.items()
-                        if k in found or len(name) < 2 or pieces.is_byte(k)}
+        scores[lang] = {name: math.log((found.get(k, 0) + little) / total) for k, name in names.items()}
     return scores
 
 
@@ -130,35 +128,38 @@ class Lattice:
 
     def __init__(self, scores: dict[str, float]):
         self.scores = scores
-        # Names of bytes, as <0x0A>, never match a text.
-        self.longest = max(len(s) for s in scores if not s.startswith("<0x"))
+        # Probabilities of pieces, and 0 for what only begins one.  Names of bytes, as <0x0A>, aren't text.
+        pieces = {s: math.exp(x) for s, x in scores.items() if s and not s.startswith("<0x")}
+        self.steps = {s[:k]: 0.0 for s in pieces for k in range(1, len(s))} | pieces
+        self.longest = max(map(len, pieces), default=1)
 
     def spelled(self, char: str) -> float:
         """A character without a piece of its own is built from its bytes."""
-        return sum(self.scores.get(f"<0x{b:02X}>", -12.0) for b in char.encode())
+        return math.exp(sum(self.scores.get(f"<0x{b:02X}>", -12.0) for b in char.encode()))
 
     def log_probability(self, word: str) -> float:
-        text, scores, longest = SPACE + word, self.scores, self.longest
+        text, steps, longest = SPACE + word, self.steps, self.longest
         n = len(text)
-        reach = [None] * (n + 1)
-        reach[0] = 0.0
+        reach = [0.0] * (n + 1)
+        reach[0], scale = 1.0, 0.0
         for i in range(n):
             here = reach[i]
-            for j in range(i + 1, min(n, i + longest) + 1):
-                score = scores.get(text[i:j])
-                if score is None:
-                    if j > i + 1:
-                        continue
-                    score = self.spelled(text[i])
-                score += here
-                before = reach[j]
-                if before is None:
-                    reach[j] = score
-                elif before > score:
-                    reach[j] = before + math.log1p(math.exp(score - before))
-                else:
-                    reach[j] = score + math.log1p(math.exp(before - score))
-        return reach[n] + scores[""]
+            if here < 1e-100:
+                # Long words would run out of small numbers, so what lies ahead is scaled up.
+                ahead = reach[i:i + longest + 1]
+                most = max(ahead)
+                if most < 1e-100:
+                    reach[i:i + longest + 1] = [x / most for x in ahead]
+                    scale += math.log(most)
+                    here = reach[i]
+            reach[i + 1] += here * (steps.get(text[i]) or self.spelled(text[i]))
+            for j in range(i + 2, min(n, i + longest) + 1):
+                p = steps.get(text[i:j])
+                if p is None:
+                    break
+                if p:
+                    reach[j] += here * p
+        return math.log(reach[n]) + scale + self.scores[""]
 
 
 def score_words(words: DataFrame, scores: dict[str, dict[str, float]], sizes: dict[str, tuple[int, int]],
@@ -169,10 +170,10 @@ def score_words(words: DataFrame, scores: dict[str, dict[str, float]], sizes: di
     spelled with the pieces of the one that has the most.
     """
     usual = max(scores, key=lambda lang: sizes[lang][0], default=None)
-    spread = words.sparkSession.sparkContext.broadcast(scores)
+    spread = words.sparkSession.sparkContext.broadcast({lang: Lattice(found) for lang, found in scores.items()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattices = {lang: Lattice(found) for lang, found in spread.value.items()}
+        lattices = spread.value
         none = Lattice({"": math.log(0.5)})
         for batch in batches:
             score = []
