@@ -88,6 +88,6 @@ class WordHashes(dict):
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
 
-    def trim(self, most: int = 1_000_000) -> None:
+    def trim(self, most: int = 100_000) -> None:
         if len(self) > most:
             self.clear()
