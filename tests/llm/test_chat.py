@@ -33,3 +33,14 @@ def test_any_text_is_read_back(spark):
         assert r.n_turns == len(turns) and r.loss_chars == len(learnt)
         assert r.turns_sha256 == hashlib.sha256(said.encode()).hexdigest()
         assert r.loss_sha256 == hashlib.sha256(learnt.encode()).hexdigest()
+
+
+def test_whole_messages_are_folded_too(spark, monkeypatch):
+    seen, fold = [], chat.final_messages
+    monkeypatch.setattr(chat, "final_messages", lambda events: seen.append(events) or fold(events))
+    rows = [(1, 0, "user", "hi"), (1, 0, "user", "hi"), (1, 1, "assistant", None), (2, 0, "user", "hi")]
+    found = chat.conversation_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert {r.conv_id: r.n_turns for r in found.collect()} == {1: 3, 2: 1}
+    events = seen[0].collect()
+    assert {e.kind for e in events} == {"delta"}
+    assert len({e.message_id for e in events} - {None}) == len(rows)

@@ -99,8 +99,10 @@ def conversation_digests(messages: DataFrame) -> DataFrame:
     One row per conversation: turns, SHA-256 of all roles and texts, length and SHA-256 of the text
     under the loss mask, and length of the formatted text, in code points.
     """
-    events = messages.select("conv_id", F.col("turn").alias("seq"), F.lit(None).cast("string").alias("message_id"),
-                             F.lit(None).cast("string").alias("kind"), "role", "text")
+    # Each row is a message of its own, also where turns repeat.
+    events = messages.select("conv_id", F.col("turn").alias("seq"),
+                             F.monotonically_increasing_id().cast("string").alias("message_id"),
+                             F.lit("delta").alias("kind"), "role", "text")
     formatted = format_conversations(events)
     learnt = F.array_join(F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: unescape(s["text"])), "")
     read = formatted.select("conv_id", read_back(F.col("formatted")).alias("turns"), learnt.alias("learnt"),
