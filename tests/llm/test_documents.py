@@ -264,6 +264,24 @@ def test_gapped_insults_stay_close():
     assert toxicity.text_words(b"you b.l.o.c.k h e a d")[-1] == b"head"
 
 
+def test_harmless_long_words_stay_clean():
+    """Made-up sentences with an insult, or with a clean identifier that resembles it far behind its start."""
+    r = random.Random(2)
+    plain = ["".join(r.choices("abcdefghimnorstu", k=r.randint(2, 8))) for _ in range(400)]
+    identifier = b"0a1b2c3d4e5f60718293a4b5c6d7blockheat"
+    texts = []
+    for k in range(300):
+        w = r.choices(plain, k=20)
+        if k % 4 == 0:
+            w[5] = w[12] = "blockhead"
+        elif k % 4 == 1:
+            w[7] = identifier.decode()
+        texts.append(" ".join(w).encode())
+    machine = toxicity.SubsequenceMachine(texts, np.arange(300) % 4 == 0)
+    margins = machine.word_margins([identifier, b"blockhead"])
+    assert margins[0] < -0.5 and margins[1] > 0.5
+
+
 def test_trees_learn_a_rule():
     x = np.random.default_rng(0).random((2000, 5))
     y = ((x[:, 1] > 0.5) ^ (x[:, 3] > 0.3)).astype(float)

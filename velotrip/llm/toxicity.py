@@ -53,6 +53,11 @@ def text_words(text: bytes) -> list[bytes]:
     return words
 
 
+def word_parts(word: bytes) -> list[bytes]:
+    """Overlapping parts of a word longer than ``PART``; a shorter one is its only part."""
+    return [word[a:a + PART] for a in range(0, max(1, len(word) - PART // 2), PART // 2)]
+
+
 def subsequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Codes and weights of the subsequences of each word (rows), of unit length in all."""
     width = max(map(len, words)) + 2
@@ -110,14 +115,14 @@ class SubsequenceMachine:
             self._fit(words, y)
             for _ in range(ROUNDS):  # again, with the clean words that came nearest to toxic ones
                 margins = self.word_margins(clean)
-                hard = [clean[i] for i in np.argsort(-margins, kind="stable")[:HARD_WORDS]]
+                hard = [self._worst_part(clean[i]) for i in np.argsort(-margins, kind="stable")[:HARD_WORDS]]
                 # In front, so that landmarks are chosen among them too.
                 words, y = hard + words, np.r_[-np.ones(len(hard)), y]
                 self._fit(words, y)
         self._calibrate(texts, toxic)
 
     def _fit(self, words: list[bytes], y: np.ndarray) -> None:
-        words = [w[:PART] for w in words]
+        words = [self._worst_part(w) for w in words]
         some = lambda rows: rows[::max(1, -(-len(rows) // (LANDMARKS // 2)))]
         marks = np.concatenate([some(np.flatnonzero(y > 0)), some(np.flatnonzero(y < 0))])
         codes, weights = subsequences([words[i] for i in marks])
@@ -152,8 +157,7 @@ class SubsequenceMachine:
     def word_margins(self, words: list[bytes]) -> np.ndarray:
         """Margins of words; those longer than ``PART`` count as their worst part."""
         out = np.full(len(words), -np.inf)
-        parts = [(i, w[a:a + PART]) for i, w in enumerate(words)
-                 for a in range(0, max(1, len(w) - PART // 2), PART // 2)]
+        parts = [(i, part) for i, w in enumerate(words) for part in word_parts(w)]
         parts.sort(key=lambda x: len(x[1]))
         for at in range(0, len(parts), 4096):
             rows = parts[at:at + 4096]
@@ -161,6 +165,11 @@ class SubsequenceMachine:
             np.maximum.at(out, [i for i, _ in rows], (self.weights[codes] * weights).sum(1) + self.bias)
         return out
 
+    def _worst_part(self, word: bytes) -> bytes:
+        """The part that a word's margin comes from; the first one before anything is learnt."""
+        parts = word_parts(word)
+        return parts[int(self.word_margins(parts).argmax())] if len(parts) > 1 else word
+
     def score(self, texts: list[bytes]) -> np.ndarray:
         """Probability that each text is toxic; a text without words gets the lowest."""
         return 1 / (1 + np.exp(-self._worst(texts) @ self.slopes))
