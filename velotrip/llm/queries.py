@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velotrip.llm import (chat, decontamination, language_model, line_dedup, mixing, near_duplicates, quality_model,
-                          quality_rules, token_counts, toxicity)
+from velotrip.llm import (chat, decontamination, exact_copies, language_model, line_dedup, mixing, near_duplicates,
+                          quality_model, quality_rules, target_sampling, token_counts, toxicity, vector_clusters)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,3 +57,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.token_counts(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vector_clusters.cluster_report(table(spark, data_dir, "embeddings"))
+
+
+def benchmark_like_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return target_sampling.draw_like(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exact_copies.copy_report(table(spark, data_dir, "documents"))
