@@ -139,7 +139,7 @@ def test_mix_meets_targets(spark):
     r = random.Random(7)
     rows = [(i, "w " * r.randint(0, 40), r.choice(["a", "a", "a", "b", "c", None])) for i in range(3000)]
     docs = spark.createDataFrame(rows + [(0, None, "tiny"), (1, "one", "tiny")], "doc_id long, text string, source string")
-    found = mixing.plan_copies(docs).select("source", "_mix.*").toPandas()
+    found = mixing.plan_copies(docs).select("row.source", "mix.*").toPandas()
     found["taken"] = found["copies"] * found["size"]
     sizes = found.groupby("source", dropna=False)["size"].sum()
     names = sorted(n for n in sizes.index if isinstance(n, str)) + [None]
@@ -310,3 +310,62 @@ def test_stages_on_odd_rows(spark):
     docs = docs.unionByName(docs.limit(5).withColumn("doc_id", F.lit(None).cast("long")))
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, odd).select(docs.columns).count() > 0
+
+
+def test_stages_keep_extra_columns(spark, odd_dir):
+    names = ["_id", "_size", "_source", "_target", "_match", "_removed", "row", "size", "found", "cut", "marks", "mix", "a"]
+    text = " ".join(f"w{k}" for k in range(60))
+    rows = [(i, "s", t, *[f"{i}{n}" for n in names]) for i, t in enumerate(
+        [text, "x " + text + " y z", None, "", text + " " + " ".join("pqrstuvwxyz"), "a.b " * 9])]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, " + ", ".join(f"`{n}` string" for n in names))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(6)], "doc_id long, quality int")
+    items = spark.createDataFrame([(1, " ".join("pqrstuvwxyz"))], "item_id long, text string")
+    for out in (quality_model.keep_good(docs, labels), near_duplicates.keep_one_of_each(docs), line_dedup.drop_repeated(docs),
+                decontamination.remove_items(docs, items), mixing.mix_sources(docs)):
+        assert out.columns == docs.columns
+        assert all(r[n] == f"{r.doc_id}{n}" for r in out.collect() for n in names)
+
+
+def test_stages_take_empty_tables(spark):
+    docs = frame(spark, ["a b c", None, ""])
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    items = spark.createDataFrame([], "item_id long, text string")
+    stages = [lambda d: quality_model.keep_good(d, labels), near_duplicates.keep_one_of_each, line_dedup.drop_repeated,
+              lambda d: decontamination.remove_items(d, items), mixing.mix_sources]
+    for stage in stages:
+        assert stage(docs.limit(0)).collect() == []
+        assert {r.doc_id for r in stage(docs).collect()} == {0, 1, 2}
+
+
+def template_texts(r, count, similarity):
+    """Texts that share one template; two of them have about the given share of shingles in common."""
+    words = lambda n, tag: [f"{tag}{r.randrange(10**9)}" for _ in range(n)]
+    template = words(round(200 * 2 * similarity / (1 + similarity)), "t")
+    return [" ".join(template + words(200 - len(template), "u")) for _ in range(count)]
+
+
+def test_texts_of_one_template_are_not_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 20)
+    r = random.Random(8)
+    texts = template_texts(r, 150, 0.5) + template_texts(r, 150, 0.35)
+    texts += [t + f" end{k}" for t in texts[:5] for k in range(6)]
+    docs = frame(spark, texts)
+    sets = near_duplicates.signatures(docs).cache()
+    groups = near_duplicates.component_labels(near_duplicates.candidate_ties(sets)).withColumnRenamed("node", "doc_id")
+    assert groups.count() > 150  # tied up by chance
+    left = near_duplicates.split_large(docs, sets.join(groups, "doc_id").select("doc_id", "n_shingles", "component"))
+    assert {x.doc_id for x in left.collect()} == {*range(5), *range(300, 330)}
+    found = {x.doc_id: x.component_id for x in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert found == {i: i if i < 300 else (i - 300) // 6 for i in range(330)}
+
+
+def test_recall_at_the_least_similarity(spark):
+    r = random.Random(9)
+    texts = []
+    for k in range(600):  # 160 of 200 shingles are common to both
+        words = [f"{k}-{n}" for n in range(183)]
+        texts += [" ".join(words), " ".join([f"x{k}-{n}" for n in range(20)] + words[20:163] + words[163:])]
+    a, b = shingles(texts[0]), shingles(texts[1])
+    assert 0.8 <= len(a & b) / len(a | b) < 0.82
+    rows = {x.doc_id: x.component_id for x in near_duplicates.near_duplicate_groups(frame(spark, texts)).collect()}
+    assert sum(rows[i] == rows[i + 1] for i in range(0, 1200, 2)) >= 594

@@ -12,20 +12,20 @@ so that what is sent to the tasks stays small however many items there are.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from velotrip.llm.texts import text_bytes
+from velotrip.llm.texts import text_bytes, text_udf
+from velotrip.operators.joins import join_lookup
 from velotrip.sinks.storage import shared_dir
 
 WINDOW = 10
-# Words of items in one automaton; it takes some hundred bytes a word in every task.
-GROUP_WORDS = 500_000
+# Words of items in one automaton, which takes up to 900 bytes a word in every task.
+GROUP_WORDS = 100_000
 # Passages are cut out; a document of which more than this share is hit goes whole.
 MOST_HIT = 0.5
 
@@ -151,41 +151,53 @@ def load_automaton(items: DataFrame, groups: int, group: int, window: int) -> It
     return ItemAutomaton([(name, words) for name, text in sorted(named) if (words := item_words(text))], window)
 
 
-def match_items(docs: DataFrame, items: DataFrame, window: int = WINDOW,
-                group_words: int = GROUP_WORDS) -> DataFrame:
-    """The documents with a column ``_match``: words, spans of hit words, and names of the items found.
+Spans = list[tuple[int, int]]
+FOUND = "spans array<struct<begin:long,end:long>>, names array<string>"
 
-    One pass over the documents for each group of items; usually there is one group.
+
+def map_matches(docs: DataFrame, items: DataFrame, use: Callable[[str | None, list[bytes], Spans, set[str]], dict],
+                fields: str, window: int = WINDOW, group_words: int = GROUP_WORDS) -> DataFrame:
+    """(row, found): each document with all its columns, and what ``use`` makes of its matches.
+
+    ``use`` gets the text, its words, the merged spans of hit words and the names of the items found.
+    Items are read in groups, one automaton after another.  All groups but the last leave only the
+    matches of documents that have any, which are joined back for the last one.
     """
     spark = docs.sparkSession
     groups = item_groups(items, group_words)
-    kind = StructType.fromDDL("words long, spans array<struct<begin:long,end:long>>, names array<string>")
-    matched = docs.withColumn("_match", F.lit(None).cast(kind))
-    at, column = docs.columns.index("text"), len(docs.columns)
+    # Two hashes tell rows apart, whatever their ids.
+    key = [F.xxhash64("doc_id", "text").alias("a"), F.xxhash64("text", "doc_id").alias("b")]
 
-    for group in range(groups):
+    def finder(group: int, use: Callable, fields: str) -> Callable[..., Column]:
         automaton = spark.sparkContext.broadcast(load_automaton(items, groups, group, window))
 
-        def run(batches: Iterator[pa.RecordBatch], automaton=automaton) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                found = []
-                for text, before in zip(text_bytes(batch.column(at)), batch.column(column).to_pylist()):
-                    words = item_words(text)
-                    spans, names = automaton.value.find(words)
-                    if before:
-                        spans = merged(spans + [(x["begin"], x["end"]) for x in before["spans"]])
-                        names |= set(before["names"])
-                    found.append({"words": len(words), "spans": [{"begin": a, "end": b} for a, b in spans],
-                                  "names": sorted(names)})
-                columns = batch.columns
-                columns[column] = pa.array(found, to_arrow_type(kind))
-                yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
-
-        matched = matched.mapInArrow(run, matched.schema)
-        if groups > 1:  # so that no task holds two automata
-            shared_dir(spark)
-            matched = matched.checkpoint()
-    return matched
+        def run(texts: list[str | None], *before: list[dict | None]) -> list[dict]:
+            out = []
+            for text, known in zip(texts, before[0] if before else [None] * len(texts)):
+                words = item_words((text or "").encode())
+                spans, names = automaton.value.find(words)
+                if known:
+                    spans = merged(spans + [(x["begin"], x["end"]) for x in known["spans"]])
+                    names |= set(known["names"])
+                out.append(use(text, words, spans, names))
+            return out
+
+        return text_udf(run, StructType.fromDDL(fields))
+
+    def listed(text: str | None, words: list[bytes], spans: Spans, names: set[str]) -> dict:
+        return {"spans": [{"begin": a, "end": b} for a, b in spans], "names": sorted(names)}
+
+    last = finder(groups - 1, use, fields)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), *key)
+    if groups == 1:
+        return rows.select("row", last("row.text").alias("found"))
+    shared_dir(spark)
+    earlier = [docs.select(*key, finder(g, listed, FOUND)("text").alias("found")).where("size(found.spans) > 0").checkpoint()
+               for g in range(groups - 1)]
+    before = reduce(DataFrame.unionByName, earlier).groupBy("a", "b").agg(F.struct(
+        F.flatten(F.collect_list("found.spans")).alias("spans"),
+        F.array_distinct(F.flatten(F.collect_list("found.names"))).alias("names")).alias("before")).checkpoint()
+    return join_lookup(rows, before, ["a", "b"], "left").select("row", last("row.text", "before").alias("found"))
 
 
 def find_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, group_words: int = GROUP_WORDS) -> DataFrame:
@@ -195,13 +207,16 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, group_wo
     word is hit if it lies in an occurrence of a window.  Null texts have no words; items with a null
     id count under an empty name; other columns are ignored.
     """
-    found = match_items(docs.select("doc_id", "text"), items, window, group_words)
-    hit = F.aggregate("_match.spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["begin"])
+    def count(text: str | None, words: list[bytes], spans: Spans, names: set[str]) -> dict:
+        return {"words": len(words), "hit": sum(b - a for a, b in spans), "names": sorted(names)}
+
+    found = map_matches(docs.select("doc_id", "text"), items, count, "words long, hit long, names array<string>",
+                        window, group_words)
     return found.select(
-        "doc_id", F.col("_match.words").alias("n_words"), hit.alias("n_hit"),
-        F.size("_match.names").cast("long").alias("n_items"),
-        F.sha2(F.array_join("_match.names", ",").cast("binary"), 256).alias("items_sha256"),
-        (hit > 0).alias("contaminated"))
+        "row.doc_id", F.col("found.words").alias("n_words"), F.col("found.hit").alias("n_hit"),
+        F.size("found.names").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.names", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("found.hit") > 0).alias("contaminated"))
 
 
 def cut_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:
@@ -218,20 +233,11 @@ def remove_items(docs: DataFrame, items: DataFrame, most_hit: float = MOST_HIT)
     """The documents, all other columns unchanged, without passages of items.
 
     Passages are cut out of the text; a document with more than ``most_hit`` of its words hit is dropped.
+    Null and empty texts stay as they are, and without items all texts do.
     """
-    matched = match_items(docs, items)
-    at = docs.columns.index("text")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, keep = batch.column(at).to_pylist(), []
-            for i, match in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
-                spans = [(x["begin"], x["end"]) for x in match["spans"]]
-                keep.append(sum(b - a for a, b in spans) <= most_hit * match["words"])
-                if spans and keep[-1]:
-                    texts[i] = cut_words(texts[i].encode(), spans).decode("utf-8", "replace")
-            columns = batch.columns[:-1]
-            columns[at] = pa.array(texts, batch.column(at).type)
-            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1]).filter(pa.array(keep, pa.bool_()))
-
-    return matched.mapInArrow(run, docs.schema)
+    def cut(text: str | None, words: list[bytes], spans: Spans, names: set[str]) -> dict:
+        keep = sum(b - a for a, b in spans) <= most_hit * len(words)
+        return {"text": cut_words(text.encode(), spans).decode("utf-8", "replace") if spans and keep else text, "keep": keep}
+
+    return map_matches(docs, items, cut, "text string, keep boolean").where("found.keep") \
+        .select(*[F.col("found.text" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns])

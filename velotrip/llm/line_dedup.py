@@ -19,7 +19,7 @@ first occurrence, one row however often the unit occurs.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from velotrip.llm.texts import ROWS_AT_ONCE, WordHashes, map_texts
+from velotrip.llm.texts import WORD_HASHES, map_texts, text_udf
 from velotrip.operators.joins import join_lookup
 from velotrip.sinks.storage import shared_dir
 
@@ -38,7 +38,6 @@ UNITS = "places array<int>, digests array<long>"
 REMOVED = "array<struct<begin:bigint,end:bigint,words:bigint>>"
 
 _STEP, _HALF = np.uint64(0x9E3779B97F4A7C15), np.uint64(32)
-_WORDS = WordHashes()
 
 
 def text_words(text: str) -> tuple[list[str], dict[int, int]]:
@@ -53,7 +52,7 @@ def text_words(text: str) -> tuple[list[str], dict[int, int]]:
 
 
 def word_hashes(words: list[str]) -> np.ndarray:
-    return np.fromiter(map(_WORDS.__getitem__, words), np.uint64, len(words))
+    return WORD_HASHES.of(words)
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
@@ -128,7 +127,6 @@ def first_units(units: DataFrame) -> DataFrame:
 def repeated_units(docs: DataFrame, least_words: int) -> DataFrame:
     """(doc_id, again): places of anchors that occur twice, doubled, and of lines that occurred before, doubled plus one."""
     def compute(texts: list[bytes]) -> list:
-        _WORDS.trim()
         found = []
         for text in texts:
             words, lines = text_words(text.decode("utf-8", "replace"))
@@ -152,7 +150,6 @@ def repeated_units(docs: DataFrame, least_words: int) -> DataFrame:
 def first_windows(docs: DataFrame, again: DataFrame, least_words: int) -> DataFrame:
     """(doc_id, starts, ends): runs of places whose long windows occur there first, among those around repeated anchors."""
     def compute(texts: list[bytes], again: list[list[int]]) -> list:
-        _WORDS.trim()
         found = []
         for text, places in zip(texts, again):
             places = np.array(places, np.int64)
@@ -213,49 +210,43 @@ def text_passages(text: str, again: list[int], starts: list[int], ends: list[int
 
 
 def remove_repeated(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """The documents without repeated passages, and a column ``_removed`` with the passages' original spans.
+    """(row, cut): each document with all its columns, and its ``text`` without repeated passages beside their spans.
 
-    ``_removed`` is an array of (begin, end, words), empty where nothing was removed; null texts stay null.
-    Documents without an id have no rank and keep their text, and rows that repeat an id count as one document.
+    ``cut.removed`` is an array of (begin, end, words), offsets in the original text, empty where nothing
+    was removed; null texts stay null.  Documents without an id have no rank and keep their text, and
+    rows that repeat an id count as one document.
     """
     shared_dir(docs.sparkSession)
     known = docs.where("doc_id is not null")
     again = repeated_units(known, least_words).checkpoint()
     marks = again.join(first_windows(known, again, least_words), "doc_id", "left") \
-        .select(F.col("doc_id").alias("_id"), F.col("again").alias("_again"), F.col("starts").alias("_starts"),
-                F.col("ends").alias("_ends")).checkpoint()
-    joined = join_lookup(docs, marks, docs["doc_id"] == marks["_id"], "left").drop("_id")
-    width, at = len(docs.columns), docs.columns.index("text")
-    schema = StructType(docs.schema.fields + StructType.fromDDL(f"_removed {REMOVED}").fields)
-    removed_type = pa.list_(pa.struct([(name, pa.int64()) for name in ("begin", "end", "words")]))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
-                _WORDS.trim()
-                columns, removed = part.columns[:width], [[]] * part.num_rows
-                texts = columns[at].to_pylist()
-                for k, (again, starts, ends) in enumerate(zip(*(c.to_pylist() for c in part.columns[width:]))):
-                    if again and texts[k]:
-                        found = text_passages(texts[k], again, starts or [], ends or [], least_words)
-                        removed[k] = [dict(zip(("begin", "end", "words"), x)) for x in found]
-                        kept = zip([0] + [x[1] for x in found], [x[0] for x in found] + [len(texts[k])])
-                        texts[k] = "".join(texts[k][a:b] for a, b in kept)
-                columns[at] = pa.array(texts, columns[at].type)
-                yield pa.RecordBatch.from_arrays(columns + [pa.array(removed, removed_type)], names=schema.names)
-
-    return joined.mapInArrow(run, schema)
+        .select("doc_id", F.struct("again", "starts", "ends").alias("marks")).checkpoint()
+    rows = join_lookup(docs.select("doc_id", F.struct(*docs.columns).alias("row")), marks, "doc_id", "left")
+
+    def cut(texts: list[str | None], marks: list[dict | None]) -> list[dict]:
+        out = []
+        for text, known in zip(texts, marks):
+            found = text_passages(text, known["again"], known["starts"] or [], known["ends"] or [], least_words) \
+                if text and known else []
+            if found:
+                kept = zip([0] + [x[1] for x in found], [x[0] for x in found] + [len(text)])
+                text = "".join(text[a:b] for a, b in kept)
+            out.append({"text": text, "removed": [dict(zip(("begin", "end", "words"), x)) for x in found]})
+        return out
+
+    cut_text = text_udf(cut, StructType.fromDDL(f"text string, removed {REMOVED}"))
+    return rows.select("row", cut_text("row.text", "marks").alias("cut"))
 
 
 def passage_report(docs: DataFrame) -> DataFrame:
     """doc_id, changed, n_removed (passages), removed (their spans) and the remaining text, per row of ``docs``."""
     return remove_repeated(docs.select("doc_id", "text")).select(
-        "doc_id", (F.size("_removed") > 0).alias("changed"), F.size("_removed").cast("long").alias("n_removed"),
-        F.col("_removed").alias("removed"), "text")
+        "row.doc_id", (F.size("cut.removed") > 0).alias("changed"), F.size("cut.removed").cast("long").alias("n_removed"),
+        "cut.removed", "cut.text")
 
 
 def drop_repeated(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """The documents, other columns unchanged, without repeated passages; one that held nothing else goes."""
-    emptied = (F.size("_removed") > 0) & ~F.col("text").rlike(r"\S")
-    return remove_repeated(docs, least_words).where(~F.coalesce(emptied, F.lit(False))).drop("_removed")
+    emptied = (F.size("cut.removed") > 0) & ~F.col("cut.text").rlike(r"\S")
+    return remove_repeated(docs, least_words).where(~F.coalesce(emptied, F.lit(False))) \
+        .select(*[F.col("cut.text" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns])

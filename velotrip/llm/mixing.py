@@ -65,53 +65,50 @@ def source_targets(sizes: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
 
 def plan_copies(docs: DataFrame, max_copies: int = MAX_COPIES, seed: int = SEED,
                 size: Column | None = None) -> DataFrame:
-    """The documents with a struct column ``_mix``: size, source_size, target and copies.
+    """(row, mix): each document with all its columns, and beside it its size, source_size, target and copies.
 
-    ``size`` is the number of words where that is known already.  Null texts have size 0; a null source is a source of its own; equal rows may get different
-    numbers of copies.  Reruns over the same rows agree: the order depends on the rows only.
-    All other columns, whatever their names, are carried along.
+    ``size`` is the number of words where that is known already.  Null texts have size 0; a null source
+    is a source of its own; equal rows may get different numbers of copies.  Reruns over the same rows
+    agree: the order depends on the rows only.
     """
     shared_dir(docs.sparkSession)
-    sized = docs.withColumns({
-        "_size": word_count(F.col("text")) if size is None else size, "_order": F.xxhash64(F.lit(seed), "doc_id"),
-        "_source": F.coalesce(F.concat(F.lit("="), "source"), F.lit("")),
-    })
+    sized = docs.select(
+        F.struct(*docs.columns).alias("row"), "source", "doc_id",
+        (word_count(F.col("text")) if size is None else size).alias("size"),
+        F.xxhash64(F.lit(seed), "doc_id").alias("order"),
+        F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key"))
     # Sixteen size classes to each doubling; the documents of a class are dealt over hashed chunks.
-    size_class = F.floor(16 * F.log2(F.col("_size") + 1)).cast("long")
-    sized = sized.withColumn("_chunk", size_class * CHUNKS + F.pmod("_order", F.lit(CHUNKS)))
+    size_class = F.floor(16 * F.log2(F.col("size") + 1)).cast("long")
+    sized = sized.withColumn("chunk", size_class * CHUNKS + F.pmod("order", F.lit(CHUNKS)))
     # Used twice; counted once.
-    chunks = sized.groupBy("_source", "_chunk").agg(
-        F.first("source").alias("source"), F.count(F.lit(1)).alias("n"), F.sum("_size").alias("words")).checkpoint()
-    earlier = Window.partitionBy("_source").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    starts = chunks.select("_source", "_chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_start"))
+    chunks = sized.groupBy("key", "chunk").agg(
+        F.first("source").alias("source"), F.count(F.lit(1)).alias("n"), F.sum("size").alias("words")).checkpoint()
+    earlier = Window.partitionBy("key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = chunks.select("key", "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
     targets = source_targets(
-        chunks.groupBy("_source").agg(F.first("source").alias("source"), F.sum("words").alias("source_size")),
-        max_copies).select(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source"),
-                           F.struct("source_size", "target").alias("_target"))
-    plan = starts.join(targets, "_source")
-    within = Window.partitionBy("_source", "_chunk").orderBy("_size", "_order", "doc_id")
-    placed = sized.withColumn("_place", F.row_number().over(within) - 1).join(plan, ["_source", "_chunk"])
-    rate = F.when(F.col("_target.source_size") > 0,
-                  F.col("_target.target") / F.col("_target.source_size")).otherwise(F.lit(1.0))
+        chunks.groupBy("key").agg(F.first("source").alias("source"), F.sum("words").alias("source_size")),
+        max_copies).select(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key"), "source_size", "target")
+    plan = starts.join(targets, "key")
+    within = Window.partitionBy("key", "chunk").orderBy("size", "order", "doc_id")
+    placed = sized.withColumn("place", F.row_number().over(within) - 1).join(plan, ["key", "chunk"])
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
     # Offsets with 16 binary digits keep sums with whole rates exact.
-    offset = F.pmod(F.xxhash64(F.lit(seed), "_source"), F.lit(65536)) / 65536.0
-    position = F.col("_start") + F.col("_place")
+    offset = F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(65536)) / 65536.0
+    position = F.col("start") + F.col("place")
     copies = F.floor(rate * (position + 1) + offset) - F.floor(rate * position + offset)
-    return placed.select(*[placed[c] for c in docs.columns], F.struct(
-        F.col("_size").alias("size"), "_target.source_size", "_target.target",
-        F.least(copies, F.lit(max_copies)).cast("long").alias("copies")).alias("_mix"))
+    return placed.select("row", F.struct(
+        "size", "source_size", "target", F.least(copies, F.lit(max_copies)).cast("long").alias("copies")).alias("mix"))
 
 
 def mix_report(docs: DataFrame) -> DataFrame:
     """doc_id, size, source_size, target and the words taken, per row of ``docs``."""
     shared_dir(docs.sparkSession)
     sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("words")).checkpoint()
-    return plan_copies(sizes, size=F.col("words")).select("doc_id", "_mix.size", "_mix.source_size", "_mix.target",
-                                    (F.col("_mix.copies") * F.col("_mix.size")).alias("taken"))
+    return plan_copies(sizes, size=F.col("words")).select(
+        "row.doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.copies") * F.col("mix.size")).alias("taken"))
 
 
 def mix_sources(docs: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it, with its own columns."""
-    planned = plan_copies(docs, max_copies).where("_mix.copies > 0")
-    return planned.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_mix.copies")))) \
-        .select(*docs.columns)
+    planned = plan_copies(docs, max_copies).where("mix.copies > 0")
+    return planned.select("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("mix.copies")))).select("row.*")

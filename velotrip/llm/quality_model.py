@@ -7,15 +7,19 @@ place, without a shuffle.
 
 from __future__ import annotations
 
+import logging
 from operator import eq
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from velotrip.llm import boosted_trees
 from velotrip.llm.labelled import TRAINING_FOLDS, labelled_sample
-from velotrip.llm.texts import held_out, map_texts, rewrite_texts
+from velotrip.llm.texts import held_out, map_texts, text_udf
+
+log = logging.getLogger("velotrip")
 
 # Labelled documents the trees are fitted on, at most.
 TRAINING_ROWS = 20_000
@@ -73,7 +77,14 @@ def score_quality(docs: DataFrame, labels: DataFrame, good_from: float = GOOD_FR
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, good_from: float = GOOD_FROM) -> DataFrame:
-    """The documents, all columns unchanged, that the classifier scores ``good_from`` or more."""
+    """The documents, all columns unchanged, that the classifier scores ``good_from`` or more.
+
+    Null and empty texts are judged like any other, and rows that repeat an id each by their own text.
+    Where the labels teach nothing, for want of rows, all documents stay and a warning is logged.
+    """
     model = fit_quality(docs, labels)
-    return rewrite_texts(docs, lambda texts: (
-        [None] * len(texts), model.predict(statistics_matrix(texts)) >= good_from))
+    if not model.value.any():
+        log.warning("no quality labels to learn from: all documents are kept")
+        return docs
+    score = text_udf(lambda texts: model.predict(statistics_matrix([(t or "").encode() for t in texts])), DoubleType())
+    return docs.where(score("text") >= good_from)

@@ -2,8 +2,8 @@
 
 Every document gets a few measures of its text.  Mergeable quantile sketches
 of each measure are built per language and source; the sketches of a language's
-sources merge into one for the language, which serves sources too small for
-thresholds of their own.  A document fails where a measure lies far above what
+sources merge into one for the language, which counts the more for a source's
+thresholds the fewer documents the source has.  A document fails where a measure lies far above what
 is usual in its group.  Everything here is a DataFrame expression.
 """
 
@@ -18,8 +18,9 @@ SPACES = r"[\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 5
 LEAST_WORDS, MOST_REPEATED_PERCENT = 10, 20
-# A group of fewer documents takes the thresholds of its language.
-LEAST_GROUP = 200
+# A source of so many documents has limits halfway between its language's and its own; larger ones rely on
+# their own more and more.
+HALFWAY = 200
 # A measure fails beyond the median plus so many times the distance from the lower quartile up to there, which
 # junk in less than half of a group can't stretch beyond what its clean texts have...
 SPREADS = 8.0
@@ -87,11 +88,14 @@ def thresholds(measured: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(r).alias(k) for k, r in ratios().items()])
     by_lang = sketches.groupBy("lang_key").agg(*[F.kll_merge_agg_double(k).alias(f"lang_{k}") for k in names])
 
-    def limit(name: str) -> Column:
-        sketch = F.when(F.col("n") >= LEAST_GROUP, F.col(name)).otherwise(F.col(f"lang_{name}"))
+    def usual(sketch: str, name: str) -> Column:
         lower, median = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5))
         return median + SPREADS * F.greatest(median - lower, F.lit(LEAST_SPREAD[name]))
 
+    def limit(name: str) -> Column:
+        own, language = usual(name, name), usual(f"lang_{name}", name)
+        return language + (own - language) * F.col("n") / (F.col("n") + HALFWAY)
+
     return sketches.join(by_lang, "lang_key").select(
         "lang_key", "source_key", F.struct(*[limit(k).alias(k) for k in names]).alias("limits"))
 

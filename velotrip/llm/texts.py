@@ -1,6 +1,6 @@
 """Shared ways to run a vectorised text function over a documents table.
 
-``map_texts`` streams Arrow batches through a Python function that sees whole
+``map_texts`` and ``text_udf`` stream Arrow batches through a Python function that sees whole
 texts as UTF-8 bytes, so ASCII lower-casing and splitting run at C speed and
 non-ASCII letters are never touched.  No rows are shuffled or collected.
 """
@@ -9,14 +9,31 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
-# Rows handled at once, so that a batch of very long texts stays small in memory.
-ROWS_AT_ONCE = 1000
+# Bytes of text handled at once; each row counts as so many bytes more.
+BYTES_AT_ONCE, ROW_BYTES = 2_000_000, 2_000
+
+
+class WordHashes(dict):
+    """64-bit hash of a word, remembered for as long as a batch of texts lasts."""
+
+    def __missing__(self, word: bytes | str) -> int:
+        self[word] = value = xxhash.xxh3_64_intdigest(word)
+        return value
+
+    def of(self, words: list) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
+
+WORD_HASHES = WordHashes()
 
 
 def ascii_lower(text: Column) -> Column:
@@ -34,6 +51,17 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return column.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
+def parts(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """(start, rows) of runs of rows whose texts have about ``BYTES_AT_ONCE`` bytes; memory is freed after each."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64) + ROW_BYTES
+    run = np.cumsum(sizes) // BYTES_AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(texts)]
+    for start, end in zip(cuts, cuts[1:]):
+        if end > start:
+            yield start, end - start
+            WORD_HASHES.clear()
+
+
 def map_texts(docs: DataFrame, compute: Callable[[list[bytes]], list], fields: str,
               keep: tuple[str, ...] = ("doc_id",), given: tuple[str, ...] = ()) -> DataFrame:
     """One row per document: the ``keep`` columns, then what ``compute`` returns for its text.
@@ -46,8 +74,8 @@ def map_texts(docs: DataFrame, compute: Callable[[list[bytes]], list], fields: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(at, ROWS_AT_ONCE)
+            for start, rows in parts(batch.column(len(keep))):
+                part = batch.slice(start, rows)
                 found = compute(text_bytes(part.column(len(keep))),
                                 *[part.column(keep.index(name)).to_pylist() for name in given])
                 columns = [part.column(i) for i in range(len(keep))]
@@ -58,36 +86,17 @@ def map_texts(docs: DataFrame, compute: Callable[[list[bytes]], list], fields: s
     return docs.select(*keep, "text").mapInArrow(run, schema)
 
 
-def rewrite_texts(docs: DataFrame, rewrite: Callable[[list[bytes]], tuple[list, list]]) -> DataFrame:
-    """The documents, all columns as they were, with ``text`` replaced and some rows left out.
+def text_udf(compute: Callable[..., list], kind: DataType) -> Callable[..., Column]:
+    """A function of a text column, and of columns beside it, for use in any expression.
 
-    ``rewrite`` returns (texts, keep): a new text per row, or None to leave it as it is, and a flag.
+    ``compute`` takes a list of texts, None where they are null, and a list for each other column, and
+    returns a value per text.  Only these columns are sent to Python, whatever else a document has.
     """
-    at = docs.columns.index("text")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
-                texts, keep = rewrite(text_bytes(part.column(at)))
-                columns = part.columns
-                if any(x is not None for x in texts):
-                    old = columns[at].to_pylist()
-                    columns[at] = pa.array(
-                        [o if n is None else n.decode("utf-8", "replace") for o, n in zip(old, texts)],
-                        type=columns[at].type)
-                yield pa.RecordBatch.from_arrays(columns, names=part.schema.names).filter(pa.array(keep, pa.bool_()))
-
-    return docs.mapInArrow(run, docs.schema)
+    arrow = to_arrow_type(kind)
 
+    def run(texts: pa.Array, *others: pa.Array) -> pa.Array:
+        found = [pa.array(compute(*(c.slice(start, rows).to_pylist() for c in (texts, *others))), arrow)
+                 for start, rows in parts(texts)]
+        return pa.concat_arrays(found) if found else pa.array([], arrow)
 
-class WordHashes(dict):
-    """64-bit hash of a word, remembered; ``trim`` keeps the memory of a long task bounded."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-    def trim(self, most: int = 100_000) -> None:
-        if len(self) > most:
-            self.clear()
+    return F.arrow_udf(run, kind)
