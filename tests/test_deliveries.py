@@ -2,6 +2,7 @@
 
 import datetime as dt
 import glob
+import json
 
 from velotrip.plans import jobs
 from velotrip.sources import tables as T
@@ -92,3 +93,16 @@ def test_csv_files_bind_by_their_own_header(spark, tmp_path):
     assert {(r.line, r.reason) for r in left_out.collect()} == {
         ("x,2019-05-01,far,60", "not a number"), ("short", "malformed")}
     assert headers.count() == 3
+
+
+def test_first_records_of_notices(spark, tmp_path):
+    inner = '{"Records":[{"s3":{"bucket":{"name":"b"},"object":{"key":"raw/a+b.csv"}}},{"s3":{"bucket":{"name":"c"}}}]}'
+    notice = lambda message: json.dumps({"Records": [{"Sns": {"Message": message}}, {"Sns": {"Message": "{}"}}]})
+    bodies = [notice(inner), notice(inner) + " junk", notice(inner + " junk"), notice('{"Records":[]}'), "{", '{"Records":[]}',
+              notice('{"Records":[{"s3":{"bucket":{"name":"b"}}}]}'), notice(inner)]
+    rows = [(str(i % 7), dt.datetime(2020, 1, 1), body) for i, body in enumerate(bodies)]
+    spark.createDataFrame(rows, T.ARRIVAL_EVENTS_SCHEMA).write.parquet(str(tmp_path / "arrival_events.parquet"))
+    found = jobs.decode_arrivals_first_only(spark, str(tmp_path), str(tmp_path / "out"))
+    assert [(r.message_id, r.bucket, r.object_key) for r in found.collect()] == [("0", "b", "raw/a+b.csv")] * 2
+    dead = spark.read.parquet(str(tmp_path / "out/dead_letters"))
+    assert sorted(r.message_id for r in dead.collect()) == list("123456")

@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velotrip.functions.arrivals import (
-    INNER_SCHEMA, OUTER_SCHEMA, dead_letters, raw_csv_records,
-)
+from velotrip.functions.arrivals import dead_letters, inner_records, outer_records, raw_csv_records
 from velotrip.functions.times import wall_micros
 from velotrip.sources.raw_zone import latest_versions
 
@@ -26,10 +24,8 @@ def decode_arrivals(events: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def decode_first_only(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """First outer and first inner record only, key as written; and the rows giving no output."""
-    outer = F.get(F.from_json(F.col("body"), OUTER_SCHEMA).getField("Records"), 0)
-    inner = F.get(
-        F.from_json(outer.getField("Sns").getField("Message"), INNER_SCHEMA).getField("Records"), 0
-    )
+    outer = F.get(outer_records(F.col("body")), 0)
+    inner = F.get(inner_records(outer.getField("Sns").getField("Message")), 0)
     decoded = events.select(
         "message_id", "received_at",
         inner.getField("s3").getField("bucket").getField("name").alias("bucket"),

@@ -334,6 +334,13 @@ def decode_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return records
 
 
+def decode_arrivals_first_only(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """First record of every notification, its key as written; rows that give none go to a dead-letter table."""
+    records, dead = E.decode_first_only(T.arrival_events(spark, data_dir))
+    out.write_table(dead, os.path.join(_target(spark, out_dir, "decode_first_only"), "dead_letters"))
+    return records
+
+
 def inbox_metrics(spark: SparkSession, inbox: str, table: str, clock: str | None = None,
                   landed: str = "modified_at", version: str = "file_path") -> DataFrame:
     """Upsert the daily means of each trip CSV file under ``inbox`` into the metrics table.

@@ -336,12 +336,6 @@ def restated_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Notifications ---------------------------------------------------------------------
 
-def decode_arrivals_first_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First record of each notification, key as written."""
-    out, _ = E.decode_first_only(T.arrival_events(spark, data_dir))
-    return out
-
-
 def event_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notifications received more than once."""
     return E.event_redeliveries(T.arrival_events(spark, data_dir))
