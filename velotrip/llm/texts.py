@@ -52,7 +52,11 @@ def text_bytes(column: pa.Array) -> list[bytes]:
 
 
 def parts(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """(start, rows) of runs of rows whose texts have about ``BYTES_AT_ONCE`` bytes; memory is freed after each."""
+    """(start, rows) of runs of rows whose texts have about ``BYTES_AT_ONCE`` bytes.
+
+    Word hashes are forgotten after each run, and unused memory goes back to the system after the last:
+    workers live on between tasks, and would otherwise keep what their largest batch took.
+    """
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64) + ROW_BYTES
     run = np.cumsum(sizes) // BYTES_AT_ONCE
     cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(texts)]
@@ -60,6 +64,7 @@ def parts(texts: pa.Array) -> Iterator[tuple[int, int]]:
         if end > start:
             yield start, end - start
             WORD_HASHES.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(docs: DataFrame, compute: Callable[[list[bytes]], list], fields: str,
@@ -90,7 +95,8 @@ def text_udf(compute: Callable[..., list], kind: DataType) -> Callable[..., Colu
     """A function of a text column, and of columns beside it, for use in any expression.
 
     ``compute`` takes a list of texts, None where they are null, and a list for each other column, and
-    returns a value per text.  Only these columns are sent to Python, whatever else a document has.
+    returns a value per text.  Only these columns are sent to Python, whatever else a document has.  It
+    is declared nondeterministic, so that the planner never runs it twice for one row.
     """
     arrow = to_arrow_type(kind)
 
@@ -99,4 +105,4 @@ def text_udf(compute: Callable[..., list], kind: DataType) -> Callable[..., Colu
                  for start, rows in parts(texts)]
         return pa.concat_arrays(found) if found else pa.array([], arrow)
 
-    return F.arrow_udf(run, kind)
+    return F.arrow_udf(run, kind).asNondeterministic()
