@@ -3,8 +3,13 @@
 import datetime as dt
 import glob
 import json
+import os
+
+import pytest
+from pyspark.sql import functions as F
 
 from velotrip.plans import jobs
+from velotrip.sinks import zone as raw_zone
 from velotrip.sources import tables as T
 from velotrip.sources.trip_files import read_trip_files
 
@@ -59,11 +64,11 @@ def landed(spark, *versions):
 
 def test_newer_empty_version_leaves_no_trips_in_month(spark, tmp_path):
     out = str(tmp_path / "zone")
-    trips = spark.createDataFrame(
+    rows = spark.createDataFrame(
         [(i, n, None, None, None, name, None, "r", 1.0, 1.0, None)
          for i, n, name in [(1, 2, 'a "1", b'), (1, 3, None), (2, 2, "c")]], T.TRIPS_SCHEMA)
     versions = [(1, "raw/x/bikes_2019-05.csv", "2019-06-01"), (2, "raw/x/bikes_2019-06.csv", "2019-07-01")]
-    first = jobs.refresh_popularity(spark, landed(spark, *versions), trips, out)
+    first = jobs.refresh_popularity(spark, landed(spark, *versions), rows, out)
     assert {(r.month_key, r.side, r.station_name, r.trips) for r in first.collect()} == {
         ("2019-05", "departure", 'a "1", b', 1), ("2019-05", "departure", None, 1), ("2019-05", "return", "r", 2),
         ("2019-06", "departure", "c", 1), ("2019-06", "return", "r", 1)}
@@ -71,7 +76,7 @@ def test_newer_empty_version_leaves_no_trips_in_month(spark, tmp_path):
     assert texts(may) == ['Departure station name,trips_started\n,1\n"a ""1"", b",1\n']
     june = glob.glob(f"{out}/metrics/*/month_key=2019-06/*.txt")
     newer = landed(spark, *versions, (3, "raw/x/bikes_2019-05.csv", "2019-08-01"))
-    assert jobs.refresh_popularity(spark, newer, trips, out, since="2019-08-01").collect() == []
+    assert jobs.refresh_popularity(spark, newer, rows, out, since="2019-08-01").collect() == []
     assert texts(may) == ["Departure station name,trips_started\n"]
     assert len(june) == 2 and glob.glob(f"{out}/metrics/*/month_key=2019-06/*.txt") == june
 
@@ -106,3 +111,85 @@ def test_first_records_of_notices(spark, tmp_path):
     assert [(r.message_id, r.bucket, r.object_key) for r in found.collect()] == [("0", "b", "raw/a+b.csv")] * 2
     dead = spark.read.parquet(str(tmp_path / "out/dead_letters"))
     assert sorted(r.message_id for r in dead.collect()) == list("123456")
+
+
+def test_split_again_after_a_clean_run(spark, tmp_path):
+    out = str(tmp_path / "split")
+    for lines in (["2019-05-01,x"], ["2019-05-01,x", "2019-06-01,y"], ["NA,x"]):
+        jobs.split_dumps(spark, dump(spark, "a.csv", "Departure,n", *lines), out)
+    assert [r.rows for r in jobs.split_contents(spark, out).collect()] == []
+
+
+def test_absent_month_is_named_each_time(spark, tmp_path):
+    trips(spark, []).write.parquet(str(tmp_path / "trips.parquet"))
+    landed(spark, (1, "raw/x/bikes_2019-05.csv", "2019-06-01")).write.parquet(str(tmp_path / "landed_files.parquet"))
+    for month in ("2019-05", "2019-05", "2019-07"):
+        with pytest.raises(ValueError, match=f"no rows for month {month}"):
+            jobs.month_scan(spark, str(tmp_path), month, str(tmp_path / "out"))
+
+
+def trips(spark, rows):
+    """Trips of (file_id, line_no, departure, return_time, departure_id, departure_name, distance_m, duration_s)."""
+    return spark.createDataFrame([(*r[:6], None, "r", *r[6:], float("nan")) for r in rows], T.TRIPS_SCHEMA)
+
+
+def test_ledger_follows_versions_over_runs(spark, tmp_path):
+    versions = [(1, "raw/x/bikes_2019-05.csv", "2019-06-01"), (2, "raw/x/bikes_2019-06.csv", "2019-07-01"),
+                (4, "raw/x/bikes_2019-05.csv", "2019-08-01"), (3, "raw/x/bikes_2019-05.csv", "2019-08-01"),
+                (5, "raw/x/y/bikes_2019-05.csv", "2019-08-01")]
+    rows = trips(spark, [(f, n, "2019-05-01", None, 1, "a", 1.0, 1.0) for f, n in [(1, 2), (1, 2), (1, 3), (4, 2), (3, 2), (5, 2)]])
+    want = {(1, "2019-05", 3, "2019-06-01", "2019-08-01"), (3, "2019-05", 1, "2019-08-01", "2019-08-01"),
+            (4, "2019-05", 1, "2019-08-01", None), (2, "2019-06", 0, "2019-07-01", None)}
+    for k, cuts in enumerate(([5], [1, 3, 5, 5])):
+        zone = str(tmp_path / f"zone{k}")
+        for cut in cuts:
+            found = jobs.refresh_zone(spark, landed(spark, *versions[:cut]), rows, zone)
+        assert {(r.file_id, r.month_key, r.rows, str(r.valid_from)[:10], r.valid_until and str(r.valid_until)[:10])
+                for r in found.collect()} == want
+        # A run that stopped before it reached the ledger left these rows.
+        stray = raw_zone.read_rows(spark, zone, found).withColumn("run", F.lit("stopped"))
+        stray.write.mode("append").partitionBy("month_key").parquet(f"{zone}/rows")
+        current = raw_zone.read_rows(spark, zone, found.where("valid_until is null"))
+        assert sorted((r.file_id, r.line_no) for r in current.collect()) == [(4, 2)]
+
+
+def test_month_files_hold_all_dumps_under_one_header(spark, tmp_path):
+    out = str(tmp_path / "my files")
+    columns = ",".join("abcdefgh")
+    a = dump(spark, "a.csv", f"Departure,{columns}", '2019-05-01T08:00:00.5+03:00, R ,1,"x, ""y""",2,NA,3,4,5', "NA" + 8 * ",", "bad",
+             "2019-06-01" + 8 * ",")
+    b = dump(spark, "b.csv", f"departure_time,{columns}", "2019-05-02,r,1,ä,2,z,3,4,")
+    for _ in range(2):
+        jobs.write_month_files(spark, a.union(b), out)
+        assert sorted(os.path.basename(f) for f in glob.glob(f"{out}/*.csv")) == ["bikes_2019-05.csv", "bikes_2019-06.csv"]
+        may, june = texts(f"{out}/*.csv")
+        header, *records = may.splitlines()
+        assert header == june.splitlines()[0] == ",".join(jobs.MONTH_FILE_HEADER) and len(records) == 2
+        rows = {tuple(r) for r in jobs.read_month_files(spark, out).collect()}
+        half = dt.datetime(2019, 5, 1, 8, 0, 0, 500000)
+        assert rows == {("bikes_2019-05.csv", half, " R ", "1", 'x, "y"', "2", "NA", "3", "4", "5"),
+                        ("bikes_2019-05.csv", dt.datetime(2019, 5, 2), "r", "1", "ä", "2", "z", "3", "4", None),
+                        ("bikes_2019-06.csv", dt.datetime(2019, 6, 1), *[None] * 8)}
+    assert [(r.line_no, r.reason) for r in spark.read.parquet(f"{out}/quarantine").collect()] == [(4, "malformed")]
+
+
+def test_clean_trips_by_hand(spark, tmp_path):
+    nan = float("nan")
+    rows = [(2, 5, "2019-05-01T08:00:00+03:00", "2019-05-01 08:10", 1, "A old", 1000.0, 100.0),
+            (2, 3, "2019-05-01T08:00:00+03:00", "2019-05-01 08:10", 1, "A old", 1000.0, 100.0),
+            (2, 4, "2019-05-01T08:00:00+03:00", "2019-05-01 08:10:00", 1, "A old", 1000.0, 100.0),
+            (2, 6, "2019-06-01", None, 9, "other", nan, 0.0), (2, 7, "soon", None, 1, "A", 1.0, 1.0),
+            (2, 8, None, None, None, None, 1.0, 1.0), (1, 2, "2019-05-01", None, 1, "A", 1.0, 1.0)]
+    trips(spark, rows).write.parquet(str(tmp_path / "trips.parquet"))
+    landed(spark, (1, "raw/x/bikes_2019-05.csv", "2019-06-01"), (2, "raw/x/bikes_2019-05.csv", "2019-07-01")) \
+        .write.parquet(str(tmp_path / "landed_files.parquet"))
+    spark.createDataFrame([(1, "A, new")], "station_id bigint, name string").write.parquet(str(tmp_path / "stations.parquet"))
+    found = jobs.clean_trips_build(spark, str(tmp_path), str(tmp_path / "out"))
+    at = dt.datetime(2019, 5, 1, 8)
+    may = lambda line, back: (2, line, at, back, 1, "A, new", None, "r", 1000.0, 100.0, None, 36.0)
+    assert {tuple(r) for r in found.collect()} == {
+        may(3, None), may(4, at.replace(minute=10)),
+        (2, 6, dt.datetime(2019, 6, 1), None, 9, "other", None, "r", None, 0.0, None, None)}
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "out/report")).collect()] == [(6, 2, 1, 3)]
+    assert spark.read.parquet(str(tmp_path / "out/quarantine")).count() == 2
+    assert {os.path.basename(p) for p in glob.glob(str(tmp_path / "out/trips/month*"))} == {"month_key=2019-05", "month_key=2019-06"}

@@ -79,7 +79,7 @@ def pagerank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-12,
     """PageRank over the weighted directed trip graph, dangling mass spread evenly.
 
     Iterates r' = (1 - d)/N + d * (sum_u r(u) w(u,v) / W(u) + dangling / N)
-    until the L1 change drops below ``tol``.  Ranks sum to 1.
+    until the L1 change drops below ``tol``, or fails after ``max_iterations``.  Ranks sum to 1.
     """
     shared_dir(trips.sparkSession)
     u, v = F.col("departure_id"), F.col("return_id")
@@ -121,5 +121,5 @@ def pagerank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-12,
         ranks.unpersist()
         ranks = new.drop("_old")
         if delta is not None and delta < tol:
-            break
-    return ranks.select("station_id", "rank")
+            return ranks.select("station_id", "rank")
+    raise RuntimeError(f"ranks still changed by {delta} after {max_iterations} rounds")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from velotrip.functions.times import parse_status, parse_wall_clock
+from velotrip.functions.measures import clean, speed_kmh
+from velotrip.functions.times import month_key, parse_status, parse_wall_clock, with_departure
 from velotrip.operators.joins import join_lookup
 from velotrip.sources.raw_zone import name_month
 
@@ -150,3 +151,28 @@ def redelivered_keys(files: DataFrame) -> DataFrame:
         .where(F.col("versions") > 1)
     )
 
+
+
+def clean_trips(trips: DataFrame, stations: DataFrame) -> tuple[DataFrame, Observation, Observation]:
+    """Trips as analysts use them, and two observations that count rows while they are written.
+
+    Times are typed, copies within a file collapsed to their first line, and stations named as in the
+    directory, or as written where it lacks them.  The first observation has ``read`` and ``quarantined``
+    (no readable departure), the second ``kept``.
+    """
+    seen, kept = Observation("trips read"), Observation("trips kept")
+    timed = with_departure(trips).observe(
+        seen, _n().alias("read"), F.count_if(F.col("departure_ts").isNull()).alias("quarantined"))
+    once = trip_copies(timed.where("departure_ts is not null")).withColumn("departure_ts", parse_wall_clock(F.col("departure")))
+    for side in ("departure", "return"):
+        names = stations.select(F.col("station_id").alias(f"{side}_id"), F.col("name").alias(f"{side}_station"))
+        once = join_lookup(once, names, f"{side}_id", "left")
+    measures = {c: clean(F.col(c)) for c in ("distance_m", "duration_s", "air_temp_c")}
+    return once.select(
+        "file_id", "line_no", "departure_ts", parse_wall_clock(F.col("return_time")).alias("return_ts"),
+        "departure_id", F.coalesce("departure_station", "departure_name").alias("departure_station"),
+        "return_id", F.coalesce("return_station", "return_name").alias("return_station"),
+        *[m.alias(c) for c, m in measures.items()],
+        speed_kmh(F.col("distance_m"), F.col("duration_s")).alias("speed_kmh"),
+        month_key(F.col("departure_ts")).alias("month_key"),
+    ).observe(kept, _n().alias("kept")), seen, kept

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velotrip.functions.times import timed_trips
 
 
+# Counters in a sketch of frequent routes; estimates are off by 3.5 in so many trips at most.
+ROUTES_TRACKED = 8192
+
+
 def _n():
     return F.count(F.lit(1))
 
@@ -54,22 +60,19 @@ def distinct_routes_approx(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def route_heavy_hitters(trips: DataFrame, min_share: float = 0.01, slack: float = 0.001) -> DataFrame:
-    """Routes carrying at least ``min_share`` of their month's known-route trips.
-
-    Counts are combined per task before the shuffle (partial aggregation), so
-    each task holds at most one counter per distinct route it has seen, and the
-    final aggregate spills rather than growing without bound.  Each month's
-    total is summed from the route counts (one row per month, broadcast), so
-    a month's routes never have to meet in one task.  Routes within ``slack``
-    below the threshold are kept too, which the heavy-hitter bound allows;
-    the reported counts are exact.
+    """Routes carrying about ``min_share`` or more of their month's known-route trips, with estimated counts.
+
+    Each task keeps a sketch of at most ``ROUTES_TRACKED`` counters a month, however many routes there
+    are, and the sketches are merged.  An estimate is off by less than a thousandth of the month's
+    trips, so every route with the share is found, and none that lies ``2 * slack`` below it.
     """
-    counts = _known_routes(trips).groupBy("month_key", "departure_id", "return_id").agg(
-        _n().alias("c")
-    )
-    totals = counts.groupBy("month_key").agg(F.sum("c").alias("_n"))
-    return (
-        counts.join(F.broadcast(totals), "month_key")
-        .where(F.col("c") >= (min_share - slack) * F.col("_n"))
-        .select("month_key", "departure_id", "return_id", F.col("c").cast("double").alias("approx_trips"))
-    )
+    # More routes can't have the share.
+    most = math.ceil(1 / (min_share - 2 * slack)) + 1
+    found = _known_routes(trips).groupBy("month_key").agg(
+        _n().alias("n"),
+        F.expr(f"approx_top_k(concat_ws(' ', departure_id, return_id), {most}, {ROUTES_TRACKED})").alias("top"))
+    route = F.split("route.item", " ")
+    return found.select("month_key", "n", F.explode("top").alias("route")) \
+        .where(F.col("route.count") >= (min_share - slack) * F.col("n")).select(
+            "month_key", route[0].cast("bigint").alias("departure_id"), route[1].cast("bigint").alias("return_id"),
+            F.col("route.count").cast("double").alias("approx_trips"))

@@ -12,21 +12,26 @@ from __future__ import annotations
 
 import logging
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from velotrip.functions import csv_records as csv
+from velotrip.functions.times import parse_wall_clock
 from velotrip.operators import events as E
 from velotrip.operators import metrics as M
 from velotrip.operators import quality as Q
 from velotrip.operators.joins import join_lookup
 from velotrip.sinks import files as out
 from velotrip.sinks import metrics_table
+from velotrip.sinks import zone as raw_zone
 from velotrip.sinks.storage import fresh_dir, shared_dir
 from velotrip.sources import dumps as D
 from velotrip.sources import tables as T
-from velotrip.sources.raw_zone import current_objects, latest_raw_csv_versions, zone_rows
+from velotrip.sources.raw_zone import (
+    DELIVERY_KEY, all_versions, current_objects, latest_raw_csv_versions, latest_versions,
+)
 from velotrip.sources.trip_files import read_trip_files
 
 log = logging.getLogger("velotrip")
@@ -103,6 +108,48 @@ def monthly_split(spark: SparkSession, data_dir: str, out_dir: str | None = None
     ).select("month_key", F.format_string("bikes_%s.csv", "month_key").alias("file_label"), "rows")
 
 
+MONTH_FILE_HEADER = ["Departure", "Return", "Departure station id", "Departure station name", "Return station id",
+                     "Return station name", "Covered distance (m)", "Duration (sec)", "Air temperature (degC)"]
+MONTH_FILE_CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def write_month_files(spark: SparkSession, lines: DataFrame, out_dir: str) -> None:
+    """Write the records of all dumps together as one plain file ``bikes_<yyyy-MM>.csv`` per month in ``out_dir``.
+
+    Dumps name their columns differently, so records bind by position under one header.  A month is one
+    file, so one task writes it, in a stream.  Files are written aside and then renamed: readers never see
+    half a file, and a rerun replaces each month's file.  ``out_dir/quarantine`` lists lines that aren't
+    records.  The number of records dropped for want of a time is logged.
+    """
+    out.write_table(D.rejected_lines(lines), os.path.join(out_dir, "quarantine"))
+    dropped = Observation("records without a time")
+    records = D.split_records(lines).observe(dropped, F.count_if(F.col("month_key").isNull()).alias("n"))
+    texts = [F.col("departure_ts").cast("string"), *[F.col(c) for c in D.RECORD_COLUMNS[1:]]]
+    aside = os.path.join(out_dir, f"_unfinished-{uuid.uuid4().hex}")
+    records.where("month_key is not null") \
+        .select(*[c.alias(name) for c, name in zip(texts, MONTH_FILE_HEADER)], "month_key") \
+        .repartition("month_key").write.partitionBy("month_key").options(**MONTH_FILE_CSV).csv(aside)
+    log.info("month files: %d records dropped for missing or unreadable time", dropped.get["n"])
+    files = spark.read.format("binaryFile").schema(out.LISTED + ", month_key string").load(aside)
+    out.move_files(spark, [(r.path, os.path.join(out_dir, f"bikes_{r.month_key}.csv"))
+                           for r in files.select("path", "month_key").collect()])
+
+
+def read_month_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of all month files in ``folder``, with ``file_name`` and the departure time typed."""
+    schema = ", ".join(f"{c} string" for c in D.RECORD_COLUMNS)
+    rows = spark.read.options(**MONTH_FILE_CSV).schema(schema).csv(os.path.join(folder, "bikes_*.csv"))
+    return rows.select(F.col("_metadata.file_name").alias("file_name"), parse_wall_clock(F.col("departure")).alias("departure_ts"),
+                       *D.RECORD_COLUMNS[1:])
+
+
+def monthly_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One CSV file per departure month from all raw dumps, under the name that upload jobs look for; read back."""
+    target = _target(spark, out_dir, "monthly_csv_files")
+    write_month_files(spark, T.raw_lines(spark, data_dir), target)
+    return read_month_files(spark, target)
+
+
 def split_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dump: lines, rejected lines, records dropped for time, records written, months."""
     lines = T.raw_lines(spark, data_dir)
@@ -181,43 +228,25 @@ def dump_to_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 # The month that the one-month jobs read unless told otherwise.
 DEFAULT_MONTH = "2020-05"
-ZONE_KEYS = ["month_key", "file_id"]
-ZONE_SCHEMA = T.TRIPS_SCHEMA + ", month_key STRING"
 EXPORTS = {
     "departure": ("departure_counts", "Departure station name,trips_started"),
     "return": ("return_counts", "Return station name,trips_ended"),
 }
 
 
-def ingest_objects(spark: SparkSession, objects: DataFrame, trips: DataFrame, zone_path: str) -> None:
-    """Add the trip rows of the object versions that the zone lacks, by month and version.
-
-    A version never changes once landed, so those already held are neither read nor written.
-    Replaced versions stay on disk, but ``read_zone`` passes over them.
-    """
-    held = out.written_partitions(spark, zone_path, ZONE_KEYS).select(F.col("file_id").cast("bigint"))
-    rows = zone_rows(objects.join(held, "file_id", "left_anti"), trips).select(*TRIP_COLUMNS, "month_key")
-    # Each new partition is moved in whole, so a stopped run leaves no half-written version.
-    rows.hint("rebalance", *ZONE_KEYS).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy(*ZONE_KEYS).parquet(zone_path)
-
-
-def read_zone(spark: SparkSession, zone_path: str, objects: DataFrame) -> DataFrame:
-    """Trip rows and ``month_key`` of the given object versions; only their months are read."""
-    months = [r.month_key for r in objects.select("month_key").distinct().collect()]
-    rows = spark.read.schema(ZONE_SCHEMA).parquet(zone_path).where(F.col("month_key").isin(months))
-    return join_lookup(rows, objects.select(*ZONE_KEYS), ZONE_KEYS).select(*TRIP_COLUMNS, "month_key")
-
-
 def raw_zone_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest current delivery objects into the month-partitioned raw zone; summary per key."""
     zone = os.path.join(_target(spark, out_dir, "raw_zone"), "zone")
     objects = current_objects(T.landed_files(spark, data_dir))
-    ingest_objects(spark, objects, T.trips(spark, data_dir), zone)
-    counts = read_zone(spark, zone, objects).groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
-    return objects.join(counts, "file_id", "left").select(
-        "object_key", "file_id", "month_key", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
-    )
+    raw_zone.take_in(spark, objects, T.trips(spark, data_dir), zone)
+    return raw_zone.ledger(spark, zone).join(objects.select("file_id"), "file_id", "left_semi").select(
+        "object_key", "file_id", "month_key", "rows")
+
+
+def refresh_zone(spark: SparkSession, files: DataFrame, trips: DataFrame, zone: str) -> DataFrame:
+    """Take every version in ``files`` that the zone lacks into it, replaced ones too; returns the ledger."""
+    raw_zone.take_in(spark, all_versions(files), trips, zone)
+    return raw_zone.ledger(spark, zone)
 
 
 def month_scan(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH,
@@ -228,8 +257,8 @@ def month_scan(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH,
     """
     zone = os.path.join(_target(spark, out_dir, "raw_zone"), "zone")
     objects = current_objects(T.landed_files(spark, data_dir)).where(F.col("month_key") == month)
-    ingest_objects(spark, objects, T.trips(spark, data_dir), zone)
-    rows = read_zone(spark, zone, objects).select(*TRIP_COLUMNS)
+    raw_zone.take_in(spark, objects, T.trips(spark, data_dir), zone)
+    rows = raw_zone.read_rows(spark, zone, objects).select(*TRIP_COLUMNS)
     if rows.isEmpty():
         raise ValueError(f"raw zone holds no rows for month {month}")
     return rows
@@ -293,8 +322,8 @@ def refresh_popularity(spark: SparkSession, files: DataFrame, trips: DataFrame,
         objects = objects.join(late.select("month_key").distinct(), "month_key", "left_semi")
     objects = objects.checkpoint(eager=True)
     zone = os.path.join(target, "zone")
-    ingest_objects(spark, objects, trips, zone)
-    counts = _side_counts(read_zone(spark, zone, objects)).checkpoint(eager=True)
+    raw_zone.take_in(spark, objects, trips, zone)
+    counts = _side_counts(raw_zone.read_rows(spark, zone, objects)).checkpoint(eager=True)
     export_popularity(counts, objects.select("month_key").distinct(), os.path.join(target, "metrics"))
     return counts
 
@@ -317,6 +346,28 @@ def quarantine_bad_trips(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(os.path.join(target, "quarantine"))
 
 
+def clean_trips_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean trips of all current files by departure month, and return them.
+
+    ``quarantine`` holds trips without a readable departure; ``report`` counts the rows read,
+    quarantined, collapsed as copies and kept, observed while the table is written.
+    """
+    target = _target(spark, out_dir, "clean_trips")
+    files = T.landed_files(spark, data_dir).where(F.col("object_key").rlike(DELIVERY_KEY))
+    current = latest_versions(files, ("bucket", "object_key")).select("file_id")
+    trips = join_lookup(T.trips(spark, data_dir), current, "file_id")
+    out.write_table(Q.split_quarantine(trips)[1], os.path.join(target, "quarantine"))
+    clean, seen, kept = Q.clean_trips(trips, T.stations(spark, data_dir))
+    path = out.write_month_partitions(clean, os.path.join(target, "trips"))
+    counts = seen.get | kept.get
+    counts["collapsed"] = counts["read"] - counts["quarantined"] - counts["kept"]
+    log.info("clean trips: %s", counts)
+    report = spark.createDataFrame([tuple(counts[c] for c in ("read", "quarantined", "collapsed", "kept"))],
+                                   "read bigint, quarantined bigint, collapsed bigint, kept bigint")
+    out.write_table(report.coalesce(1), os.path.join(target, "report"))
+    return spark.read.schema(clean.schema).parquet(path).drop("month_key")
+
+
 def trip_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the deduplicated trips table; return one row per group of copies."""
     target = _target(spark, out_dir, "trip_dedup")

@@ -30,15 +30,32 @@ def write_month_partitions(df: DataFrame, path: str, month_col: str = "month_key
     return path
 
 
+# Columns of a listing of files.
+LISTED = "path string, modificationTime timestamp, length long, content binary"
+
+
 def written_partitions(spark: SparkSession, path: str, parts: list[str]) -> DataFrame:
     """The partitions that hold files under ``path``, as text columns; files are listed, not read."""
     names = ", ".join(f"{c} string" for c in parts)
-    schema = f"path string, modificationTime timestamp, length long, content binary, {names}"
+    schema = f"{LISTED}, {names}"
     try:
-        files = spark.read.format("binaryFile").schema(schema).load(path)
+        found = spark.read.format("binaryFile").load(path).columns
     except AnalysisException:  # nothing was written yet
+        found = []
+    if not set(parts) <= set(found):  # the folder is there, but no run had a row for it
         return spark.createDataFrame([], names)
-    return files.select(*parts).distinct()
+    return spark.read.format("binaryFile").schema(schema).load(path).select(*parts).distinct()
+
+
+def move_files(spark: SparkSession, moves: list[tuple[str, str]]) -> None:
+    """Give each written file its new path on the same file system, replacing a file that has it already."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    for old, new in moves:
+        old, new = hadoop.Path(old), hadoop.Path(new)
+        hadoop.FileContext.getFileContext(
+            old.toUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(old, new, overwrite)
 
 
 def write_lines(rows: DataFrame, path: str, parts: list[str], order: str) -> None:
