@@ -3,7 +3,9 @@
 import datetime as dt
 import glob
 import json
+import math
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -193,3 +195,27 @@ def test_clean_trips_by_hand(spark, tmp_path):
     assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "out/report")).collect()] == [(6, 2, 1, 3)]
     assert spark.read.parquet(str(tmp_path / "out/quarantine")).count() == 2
     assert {os.path.basename(p) for p in glob.glob(str(tmp_path / "out/trips/month*"))} == {"month_key=2019-05", "month_key=2019-06"}
+
+
+def test_day_medians_follow_versions(spark, tmp_path):
+    r = random.Random(6)
+    rows = [(f, n, f"2019-05-{r.randint(1, 3):02}", None, 1, "a", r.choice([float("nan"), *range(500)]) * 1.0, r.choice([0.0, 9.0]))
+            for f, count in [(1, 300), (2, 900), (3, 5), (4, 700)] for n in range(count)] + [(3, 9, "soon", None, 1, "a", 1.0, 1.0)]
+    versions = [(1, "raw/x/bikes_2019-05.csv", "2019-06-01"), (2, "raw/y/bikes_2019-05.csv", "2019-06-02"),
+                (3, "raw/x/bikes_2019-05.csv", "2019-06-03"), (4, "raw/x/z/bikes_2019-05.csv", "2019-06-03")]
+    folder = str(tmp_path / "medians")
+    jobs.refresh_day_medians(spark, landed(spark, *versions[:2]), trips(spark, rows), folder)
+    # The trips of versions known already aren't needed any more.
+    later = trips(spark, [x for x in rows if x[0] > 2])
+    for _ in range(2):
+        found = {x.day.day: x for x in jobs.refresh_day_medians(spark, landed(spark, *versions), later, folder).collect()}
+        assert len(found) == 3
+        for day, got in found.items():
+            held = [x for x in rows if x[0] in (2, 3) and x[2] == f"2019-05-{day:02}"]
+            assert got.trips == len(held) and got.median_temp is None
+            for name, values in {"distance": [x[6] for x in held], "duration": [x[7] for x in held],
+                                 "speed": [x[6] / x[7] * 3.6 for x in held if x[7]]}.items():
+                values = sorted(v for v in values if v == v)
+                median, n = got[f"median_{name}"], len(values)
+                places = [k + 1 for k, v in enumerate(values) if v == median]
+                assert min(abs(p - math.ceil(n / 2)) for p in places) <= 0.01 * n

@@ -1,6 +1,8 @@
 """Fleet and station use over a few made-up trips, with results worked out by hand."""
 
-from datetime import date, datetime
+import math
+import random
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -64,3 +66,38 @@ def test_restated_days(spark, few):
     rows = {r.day.day: (r.old_trips, r.new_trips, r.old_avg_distance, r.new_avg_distance)
             for r in usage.restated_days(files, few).collect()}
     assert rows == {1: (3, 0, pytest.approx(395 / 3), None), 2: (0, 2, None, 550.0)}
+
+
+def test_trips_in_quiet_spells_match_a_nested_loop(spark):
+    r = random.Random(4)
+    at = lambda: datetime(2019, 12, 28) + timedelta(minutes=15 * r.randrange(96 * 8))
+    rows = [(1, str(b := at()), str(b + timedelta(minutes=15 * r.randrange(-2, 300))), r.randrange(6), r.randrange(6), 1.0, 1.0)
+            for _ in range(60)] + [(1, "2020-01-01", "junk", 1, 1, 1.0, 1.0)]
+    frame = trips(spark, rows)
+    ridden = [(b, e) for b, e in ((datetime.fromisoformat(x[1]), datetime.fromisoformat(x[2])) for x in rows[:-1]) if e > b]
+    spells = usage.quiet_spells(frame).collect()
+    want = {(s.station_id, s.year, s.quiet_from, s.quiet_until,
+             sum(b < s.quiet_until and e > s.quiet_from for b, e in ridden)) for s in spells}
+    found = usage.trips_in_quiet_spells(frame)
+    assert len(want) > 6 and {tuple(x) for x in found.collect()} == want
+
+
+def test_alternatives_match_all_pairs(spark):
+    r = random.Random(5)
+    near = lambda lat, lon: [(lat + r.uniform(-0.008, 0.008), lon + r.uniform(-0.02, 0.02)) for _ in range(60)]
+    places = near(60.17, 24.94) + near(0, 0) + [(90.0, 10.0), (90.0, -100.0), (89.9999, 170.0), (-10.0, 180.0), (-10.0, -180.0),
+                                                 (-10.001, -179.999), (5.0, 5.0), (60.17, 24.94), (60.17, 24.94)]
+    bad = [(float("nan"), 1.0), (91.0, 1.0), (1.0, float("inf")), (1.0, -181.0)]
+    stations = spark.createDataFrame([(i, *p) for i, p in enumerate(places + bad)], "station_id long, lat double, lon double")
+
+    def distance(a, b):
+        (p, q), (s, t) = ([math.radians(x) for x in y] for y in (a, b))
+        h = math.sin((s - p) / 2)**2 + math.cos(p) * math.cos(s) * math.sin((t - q) / 2)**2
+        return 2 * 6_371_000 * math.asin(min(1, math.sqrt(h)))
+
+    want = {(i, j): d for i, a in enumerate(places) for j, b in enumerate(places) if i != j and (d := distance(a, b)) <= 500}
+    want |= {(i, None): None for i in range(len(places)) if not any(k[0] == i for k in want)}
+    found = {(x.station_id, x.alternative_id): x.distance_m for x in usage.nearest_alternatives(stations).collect()}
+    assert found.keys() == want.keys() and (6, None) not in want and (126, None) in want
+    assert all(d is None or abs(found[k] - d) < 1e-3 for k, d in want.items())
+    assert "CartesianProduct" not in usage.nearest_alternatives(stations)._jdf.queryExecution().toString()

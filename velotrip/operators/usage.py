@@ -128,3 +128,57 @@ def restated_days(files: DataFrame, trips: DataFrame) -> DataFrame:
     return days.join(versions, "file_id").groupBy(*key, "day").agg(
         *[F.coalesce(of(age, "trips"), F.lit(0)).cast("bigint").alias(f"{name}_trips") for name, age in both.items()],
         *[of(age, c).alias(f"{name}_{c}") for c in ("avg_distance", "avg_duration") for name, age in both.items()])
+
+
+def trips_in_quiet_spells(trips: DataFrame) -> DataFrame:
+    """The quiet spells with the number of trips under way in the whole system while each lasted.
+
+    A trip is under way during a spell unless it departs at its end or later, or is back when it
+    begins.  No trip can be both, so the number is all departures before the end less all returns up to
+    the beginning, and no trip is ever paired with a spell.
+    """
+    spells = quiet_spells(trips).drop("hours")
+    begin, end = parse_wall_clock(F.col("departure")), parse_wall_clock(F.col("return_time"))
+    row = lambda ts, place, out, back: F.struct(
+        ts.alias("ts"), F.lit(place).alias("place"), F.lit(out).cast("long").alias("out"), F.lit(back).cast("long").alias("back"))
+    moments = trips.select(begin.alias("b"), end.alias("e")).where("e > b") \
+        .select(F.explode(F.array(row(F.col("b"), 1, 1, 0), row(F.col("e"), 1, 0, 1))).alias("m")).select("m.*") \
+        .groupBy("ts", "place").agg(F.sum("out").alias("out"), F.sum("back").alias("back"))
+    # At one instant, a spell's end comes before the trips' moments and its beginning after them.
+    bounds = spells.select("station_id", "year", F.explode(F.array(
+        row(F.col("quiet_until"), 0, 0, 0), row(F.col("quiet_from"), 2, 0, 0))).alias("m")).select("station_id", "year", "m.*")
+    timeline = moments.unionByName(bounds, allowMissingColumns=True).withColumn("day", F.col("ts").cast("date"))
+    # One row per calendar day, so one task can carry the counts over midnight.
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = timeline.groupBy("day").agg(F.sum("out").alias("day_out"), F.sum("back").alias("day_back")).select(
+        "day", *[F.coalesce(F.sum(f"day_{c}").over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("out", "back")])
+    so_far = Window.partitionBy("day").orderBy("ts", "place").rowsBetween(Window.unboundedPreceding, 0)
+    counted = timeline.select("station_id", "year", "day", "place", *[F.sum(c).over(so_far).alias(c) for c in ("out", "back")]) \
+        .where("year is not null").join(F.broadcast(days), "day")
+    meanwhile = F.sum(F.when(F.col("place") == 0, F.col("out") + F.col("out_before"))
+                      .otherwise(-F.col("back") - F.col("back_before")))
+    return spells.join(counted.groupBy("station_id", "year").agg(meanwhile.alias("trips_meanwhile")), ["station_id", "year"]) \
+        .select("station_id", "year", "quiet_from", "quiet_until", "trips_meanwhile")
+
+
+def nearest_alternatives(stations: DataFrame, within_m: float = 500.0) -> DataFrame:
+    """Each station with every other one at most ``within_m`` away, or with nulls where there is none.
+
+    Stations are placed in cubes of that edge in space, where neither the poles nor the 180th meridian
+    are special, and compared with those in the cubes around their own.  Stations without a valid
+    position are left out.
+    """
+    lat, lon = F.radians("lat"), F.radians("lon")
+    placed = stations.where("abs(lat) <= 90 and abs(lon) <= 180").select(
+        "station_id", (F.cos(lat) * F.cos(lon) * EARTH_RADIUS_M).alias("x"),
+        (F.cos(lat) * F.sin(lon) * EARTH_RADIUS_M).alias("y"), (F.sin(lat) * EARTH_RADIUS_M).alias("z"))
+    cell = lambda c: F.floor(F.col(c) / within_m).alias(f"cell_{c}")
+    around = lambda c: F.explode(F.array(*[F.floor(F.col(c) / within_m) + k for k in (-1, 0, 1)])).alias(f"cell_{c}")
+    others = placed.select(F.col("station_id").alias("alternative_id"), *[F.col(c).alias(f"other_{c}") for c in "xyz"],
+                           *[cell(c) for c in "xyz"])
+    near = placed.select("*", around("x")).select("*", around("y")).select("*", around("z")) \
+        .join(others, [f"cell_{c}" for c in "xyz"]).where("station_id != alternative_id")
+    chord = F.sqrt(sum(F.pow(F.col(c) - F.col(f"other_{c}"), F.lit(2)) for c in "xyz"))
+    distance = 2 * EARTH_RADIUS_M * F.asin(F.least(chord / (2 * EARTH_RADIUS_M), F.lit(1.0)))
+    pairs = near.select("station_id", "alternative_id", distance.alias("distance_m")).where(F.col("distance_m") <= within_m)
+    return placed.select("station_id").join(pairs, "station_id", "left")

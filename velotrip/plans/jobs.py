@@ -23,8 +23,8 @@ from velotrip.operators import events as E
 from velotrip.operators import metrics as M
 from velotrip.operators import quality as Q
 from velotrip.operators.joins import join_lookup
+from velotrip.sinks import day_medians, metrics_table
 from velotrip.sinks import files as out
-from velotrip.sinks import metrics_table
 from velotrip.sinks import zone as raw_zone
 from velotrip.sinks.storage import fresh_dir, shared_dir
 from velotrip.sources import dumps as D
@@ -415,6 +415,13 @@ def inbox_metrics(spark: SparkSession, inbox: str, table: str, clock: str | None
     return metrics_table.read(spark, table)
 
 
+def refresh_day_medians(spark: SparkSession, files: DataFrame, trips: DataFrame, folder: str) -> DataFrame:
+    """Medians per day over the current version of every delivery file; reads the trips of new versions only."""
+    current = current_objects(files)
+    day_medians.add_versions(spark, current, trips, folder)
+    return day_medians.read_medians(spark, folder, current)
+
+
 # Metrics table -------------------------------------------------------------------------
 
 def _seed_table(spark: SparkSession, data_dir: str, table: str | None, name: str) -> str:

@@ -334,6 +334,16 @@ def restated_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.restated_days(T.landed_files(spark, data_dir), _trips(spark, data_dir))
 
 
+def trips_in_quiet_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips under way in the whole system while a station stood unused."""
+    return U.trips_in_quiet_spells(_trips(spark, data_dir))
+
+
+def nearest_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Other stations within 500 metres of each station."""
+    return U.nearest_alternatives(T.stations(spark, data_dir))
+
+
 # Notifications ---------------------------------------------------------------------
 
 def event_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
