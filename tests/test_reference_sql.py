@@ -34,7 +34,8 @@ def test_matches_reference(spark, sf_dir, name):
 
 @pytest.mark.parametrize("name", ["daily_stats", "trip_count", "departure_counts", "route_counts",
                                   "trip_quality_report", "station_name_mismatch", "parse_time_strict",
-                                  "daily_metrics_load", "metrics_upsert"])
+                                  "daily_metrics_load", "metrics_upsert", "delivery_batches",
+                                  "demand_changes", "temperature_fill"])
 def test_matches_reference_on_odd_rows(spark, odd_dir, name):
     result = _query(name)(spark, odd_dir)
     got = [tuple(r) for r in result.collect()]

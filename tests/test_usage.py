@@ -7,6 +7,8 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from velotrip.operators import usage
+from velotrip.operators.deliveries import delivery_batches
+from velotrip.plans import jobs
 from velotrip.sources.tables import TRIPS_SCHEMA
 
 
@@ -101,3 +103,50 @@ def test_alternatives_match_all_pairs(spark):
     assert found.keys() == want.keys() and (6, None) not in want and (126, None) in want
     assert all(d is None or abs(found[k] - d) < 1e-3 for k, d in want.items())
     assert "CartesianProduct" not in usage.nearest_alternatives(stations)._jdf.queryExecution().toString()
+
+
+def test_planted_shift_is_found(spark):
+    first = date(2020, 5, 1)
+    rows = []
+    for i in range(40):
+        day = str(first + timedelta(days=i))
+        # Station 1 falls from half of all departures to a quarter on day 17; station 3 always has a quarter.
+        rows += [(1, day, None, s, None, 1.0, 1.0) for s in ([1, 1, 2, 3] if i < 17 else [1, 2, 2, 3])]
+    rows += [(1, str(date(2019, 5, 1) + timedelta(days=i)), None, 1 + i % 2, None, 1.0, 1.0) for i in range(27)]
+    found = {(r.station_id, r.year): tuple(r)[2:] for r in usage.demand_changes(trips(spark, rows)).collect()}
+    change = first + timedelta(days=17)
+    assert found == {(1, 2020): (change, pytest.approx(1), pytest.approx(0.5), pytest.approx(0.25)),
+                     (2, 2020): (change, pytest.approx(1), pytest.approx(0.25), pytest.approx(0.5))}
+
+
+def test_a_pause_of_the_gap_starts_a_new_batch(spark):
+    night = datetime(2020, 5, 1, 23, 50)
+    landed = [(1, "a", night), (2, "a", night + timedelta(minutes=29, seconds=59)), (3, "a", night + timedelta(minutes=59)),
+              (4, "a", night + timedelta(minutes=89)), (5, "a", night + timedelta(days=3)), (6, "b", night), (7, "b", night)]
+    files = spark.createDataFrame(landed, "file_id long, bucket string, modified_at timestamp_ntz")
+    held = trips(spark, [(f, None, None, None, None, None, None) for f in (1, 1, 3, 7)])
+    assert sorted(map(tuple, delivery_batches(files, held).collect())) == [
+        ("a", night, landed[2][2], 3, 3), ("a", landed[3][2], landed[3][2], 1, 0), ("a", landed[4][2], landed[4][2], 1, 0),
+        ("b", night, night, 2, 1)]
+    r = random.Random(6)
+    times = sorted(night + timedelta(minutes=r.randrange(20_000)) for _ in range(600))
+    files = spark.createDataFrame([(i, "a", t) for i, t in enumerate(times)], files.schema)
+    starts = [t for before, t in zip([datetime.min] + times, times) if t - before >= timedelta(minutes=30)]
+    batches = delivery_batches(files, held).collect()
+    assert sorted(b.started_at for b in batches) == starts and sum(b.files for b in batches) == 600
+
+
+def test_temperatures_are_filled_from_the_same_day_only(spark, tmp_path):
+    nan = float("nan")
+    rows = [("2020-05-01T08:00:00", None), ("2020-05-01 09:00:00", 10.0), ("2020-05-01 09:00:00", 12.0), ("2020-05-01 09:00:00", nan),
+            ("2020-05-01 23:59:59+03:00", None), ("2020-05-02", None), ("junk", None), (None, 3.0)]
+    table = spark.createDataFrame([dict(file_id=i, departure=d, air_temp_c=t) for i, (d, t) in enumerate(rows)], TRIPS_SCHEMA)
+    table.write.parquet(str(tmp_path / "trips.parquet"))
+    nine = datetime(2020, 5, 1, 9)
+    found = jobs.temperature_fill(spark, str(tmp_path), str(tmp_path / "out"))
+    assert sorted((r.file_id, r.filled_temp_c, r.reading_at) for r in found.collect()) == [
+        (0, None, None), (3, 11.0, nine), (4, 11.0, nine), (5, None, None)]
+    written = spark.read.parquet(str(tmp_path / "out" / "trips"))
+    assert written.schema == table.schema
+    assert sorted((r.file_id, r.departure, r.air_temp_c) for r in written.collect()) == [
+        (i, d, 11.0 if i in (3, 4) else t) for i, (d, t) in enumerate(rows)]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from velotrip.functions.measures import clean, exact_avg
 from velotrip.functions.times import parse_wall_clock, timed_trips, wall_micros
 from velotrip.operators.joins import join_lookup
+from velotrip.sinks.storage import shared_dir
 
 EARTH_RADIUS_M = 6_371_000.0
 
@@ -182,3 +183,36 @@ def nearest_alternatives(stations: DataFrame, within_m: float = 500.0) -> DataFr
     distance = 2 * EARTH_RADIUS_M * F.asin(F.least(chord / (2 * EARTH_RADIUS_M), F.lit(1.0)))
     pairs = near.select("station_id", "alternative_id", distance.alias("distance_m")).where(F.col("distance_m") <= within_m)
     return placed.select("station_id").join(pairs, "station_id", "left")
+
+
+def demand_changes(trips: DataFrame, least_days: int = 14) -> DataFrame:
+    """The day in each year from which on a station's share of all departures differs most.
+
+    A year's dates are those with a departure from a known station; each side of the split keeps at
+    least ``least_days`` of them.  ``strength`` is the part of the share's variance that the split
+    explains, from 0 to 1; of equally strong days the earliest counts.  Stations whose share never
+    changes and years with too few dates give no row.
+    """
+    shared_dir(trips.sparkSession)
+    counts = timed_trips(trips).where("departure_id is not null").groupBy(F.col("departure_id").alias("station_id"), "day") \
+        .agg(F.count(F.lit(1)).alias("n")).withColumn("year", F.year("day")).checkpoint()
+    dates = counts.groupBy("year", "day").agg(F.sum("n").alias("total"))
+    shares = counts.select("station_id", "year").distinct().join(dates, "year") \
+        .join(counts, ["station_id", "year", "day"], "left") \
+        .select("station_id", "year", "day", (F.coalesce("n", F.lit(0)) / F.col("total")).alias("share"))
+    year = Window.partitionBy("station_id", "year")
+    before = year.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    after = year.orderBy("day").rowsBetween(0, Window.unboundedFollowing)
+    varies = F.min("share").over(year) < F.max("share").over(year)
+    splits = shares.select(
+        "station_id", "year", F.col("day").alias("change_day"), varies.alias("varies"), F.var_pop("share").over(year).alias("variance"),
+        *[F.count("share").over(w).alias(f"{name}_days") for name, w in (("before", before), ("after", after))],
+        *[F.avg("share").over(w).alias(f"share_{name}") for name, w in (("before", before), ("after", after))],
+    ).where(F.col("varies") & (F.least("before_days", "after_days") >= least_days))
+    days = F.col("before_days") + F.col("after_days")
+    between = F.col("before_days") / days * F.col("after_days") / days * F.pow(F.col("share_after") - F.col("share_before"), F.lit(2))
+    strengths = splits.withColumn("strength", between / F.col("variance"))
+    ties = F.col("strength") >= F.max("strength").over(year) - 1e-9
+    first = F.min(F.struct("change_day", "strength", "share_before", "share_after")).alias("s")
+    return strengths.withColumn("strongest", ties).where("strongest").groupBy("station_id", "year").agg(first) \
+        .select("station_id", "year", "s.*")

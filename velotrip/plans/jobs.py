@@ -22,6 +22,7 @@ from velotrip.functions.times import parse_wall_clock
 from velotrip.operators import events as E
 from velotrip.operators import metrics as M
 from velotrip.operators import quality as Q
+from velotrip.operators import temperatures
 from velotrip.operators.joins import join_lookup
 from velotrip.sinks import day_medians, metrics_table
 from velotrip.sinks import files as out
@@ -368,6 +369,16 @@ def clean_trips_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.schema(clean.schema).parquet(path).drop("month_key")
 
 
+def temperature_fill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all trips with missing temperatures filled from the day's last reading, and return what was filled."""
+    shared_dir(spark)
+    target = _target(spark, out_dir, "temperature_fill")
+    trips = T.trips(spark, data_dir)
+    readings = temperatures.last_readings(trips).checkpoint()
+    out.write_table(temperatures.fill(trips, readings), os.path.join(target, "trips"))
+    return temperatures.fills(trips, readings)
+
+
 def trip_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the deduplicated trips table; return one row per group of copies."""
     target = _target(spark, out_dir, "trip_dedup")

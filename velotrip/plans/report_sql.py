@@ -297,6 +297,38 @@ UNION ALL SELECT month_key, 'return', return_name, count(*) FROM zone GROUP BY 1
 PROCESSED_AT = "2021-06-01T00:00:00"
 
 
+DELIVERY_BATCHES_SQL = """WITH held AS (SELECT file_id, count(*) AS trips FROM trips GROUP BY 1),
+f AS (SELECT bucket, modified_at, coalesce(trips, 0) AS trips,
+             coalesce((modified_at - lag(modified_at) OVER w >= INTERVAL 30 MINUTE)::INT, 0) AS opens
+      FROM landed_files LEFT JOIN held USING (file_id) WINDOW w AS (PARTITION BY bucket ORDER BY modified_at)),
+b AS (SELECT *, sum(opens) OVER (PARTITION BY bucket ORDER BY modified_at) AS batch FROM f)
+SELECT bucket, min(modified_at) AS started_at, max(modified_at) AS ended_at, count(*) AS files, sum(trips) AS trips
+FROM b GROUP BY bucket, batch"""
+
+DEMAND_CHANGES_SQL = f"""WITH {_TT},
+d AS (SELECT year(day) AS year, day, count(*) AS total FROM tt WHERE departure_id IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT departure_id AS station_id, day, count(*) AS n FROM tt WHERE departure_id IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT station_id, year, d.day, coalesce(n, 0) / total AS share
+      FROM (SELECT DISTINCT station_id, year(day) AS year FROM c) JOIN d USING (year) LEFT JOIN c USING (station_id, day)),
+p AS (SELECT a.station_id, a.year, a.day AS change_day,
+             avg(b.share) FILTER (b.day < a.day) AS share_before, avg(b.share) FILTER (b.day >= a.day) AS share_after,
+             1 - (var_pop(b.share) FILTER (b.day < a.day) * count(*) FILTER (b.day < a.day)
+                  + var_pop(b.share) FILTER (b.day >= a.day) * count(*) FILTER (b.day >= a.day))
+                 / (var_pop(b.share) * count(*)) AS strength
+      FROM s a JOIN s b USING (station_id, year) GROUP BY 1, 2, 3
+      HAVING count(*) FILTER (b.day < a.day) >= 14 AND count(*) FILTER (b.day >= a.day) >= 14
+         AND min(b.share) < max(b.share)),
+m AS (SELECT *, max(strength) OVER (PARTITION BY station_id, year) AS best FROM p)
+SELECT station_id, year, change_day, strength, share_before, share_after FROM m WHERE strength >= best - 1e-9
+QUALIFY row_number() OVER (PARTITION BY station_id, year ORDER BY change_day) = 1"""
+
+TEMPERATURE_FILL_SQL = f"""WITH {_TT},
+r AS (SELECT day, ts, avg(air_temp_c) AS value FROM tt WHERE air_temp_c IS NOT NULL AND NOT isnan(air_temp_c) GROUP BY 1, 2)
+SELECT file_id, line_no, r.value AS filled_temp_c, r.ts AS reading_at
+FROM (SELECT * FROM tt WHERE air_temp_c IS NULL OR isnan(air_temp_c)) m
+ASOF LEFT JOIN r ON m.day = r.day AND m.ts >= r.ts"""
+
+
 def _round2(c: str) -> str:
     return f"CAST(printf('%.2f', {c}) AS DECIMAL(18,2))"
 

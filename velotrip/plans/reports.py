@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from velotrip.operators import aggregates as A
+from velotrip.operators import deliveries
 from velotrip.operators import events as E
 from velotrip.operators import graph as G
 from velotrip.operators import metrics as M
@@ -344,6 +345,16 @@ def nearest_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.nearest_alternatives(T.stations(spark, data_dir))
 
 
+def demand_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day in each year on which a station's share of all departures shifted most."""
+    return U.demand_changes(_trips(spark, data_dir))
+
+
+def delivery_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files grouped into the deliveries they came in."""
+    return deliveries.delivery_batches(T.landed_files(spark, data_dir), _trips(spark, data_dir))
+
+
 # Notifications ---------------------------------------------------------------------
 
 def event_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
