@@ -118,3 +118,9 @@ def from_wall_seconds(seconds: Column) -> Column:
         F.year(day), F.month(day), F.dayofmonth(day),
         F.floor(rest / 3600), F.floor(F.pmod(rest, F.lit(3600)) / 60), F.pmod(rest, F.lit(60)),
     )
+
+
+def from_wall_micros(micros: Column) -> Column:
+    """The wall-clock ``timestamp_ntz`` ``micros`` microseconds after 1970-01-01 00:00."""
+    seconds = micros.cast("decimal(18,0)") / F.lit(1_000_000)
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
