@@ -61,11 +61,12 @@ def trip_speed(trips: DataFrame) -> DataFrame:
 
 def daily_stats(trips: DataFrame) -> DataFrame:
     """Unrounded mean distance, duration, per-trip speed and temperature per departure day."""
-    return (
-        timed_trips(trips)
-        .groupBy(F.col("day").alias("date"))
-        .agg(*_means())
-    )
+    return daily_means(timed_trips(trips))
+
+
+def daily_means(timed: DataFrame) -> DataFrame:
+    """The same for trips whose ``day`` is known."""
+    return timed.groupBy(F.col("day").alias("date")).agg(*_means())
 
 
 def monthly_stats(trips: DataFrame) -> DataFrame:

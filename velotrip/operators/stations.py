@@ -159,18 +159,21 @@ def idle_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+# How a trip counts at its departure station and at its return station.
+ENDS = {"departures": [1, 0], "returns": [0, 1]}
+
+
+def _trip_ends(trips: DataFrame, **columns: list) -> DataFrame:
+    """Two rows a trip from one scan: each column's first value for the departure, its second for the return."""
+    ends = [F.struct(*[(F.col(v[i]) if isinstance(v[i], str) else F.lit(v[i])).alias(c) for c, v in columns.items()]) for i in (0, 1)]
+    return trips.select(F.explode(F.array(*ends)).alias("end")).select("end.*")
+
+
 def unknown_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Ids used in trips but absent from the directory, with departures and returns."""
-    deps = trips.where(F.col("departure_id").isNotNull()).groupBy(
-        F.col("departure_id").alias("station_id")
-    ).agg(_n().alias("departures"), F.lit(0).cast("bigint").alias("returns"))
-    rets = trips.where(F.col("return_id").isNotNull()).groupBy(
-        F.col("return_id").alias("station_id")
-    ).agg(F.lit(0).cast("bigint").alias("departures"), _n().alias("returns"))
-    both = deps.unionByName(rets).groupBy("station_id").agg(
-        F.sum("departures").alias("departures"), F.sum("returns").alias("returns")
-    )
-    return both.join(stations.select("station_id"), "station_id", "left_anti")
+    used = _trip_ends(trips, station_id=["departure_id", "return_id"], **ENDS).where("station_id is not null")
+    counts = used.groupBy("station_id").agg(*[F.sum(c).alias(c) for c in ENDS])
+    return counts.join(stations.select("station_id"), "station_id", "left_anti")
 
 
 def station_name_mismatch(trips: DataFrame, stations: DataFrame) -> DataFrame:
@@ -179,13 +182,9 @@ def station_name_mismatch(trips: DataFrame, stations: DataFrame) -> DataFrame:
     kind: 'spacing_or_case' when equal after trimming and lower-casing,
     'swedish' when equal to the directory's Swedish name, else 'other'.
     """
-    def side(id_col, name_col):
-        return trips.where(F.col(id_col).isNotNull() & F.col(name_col).isNotNull()).groupBy(
-            F.col(id_col).alias("station_id"), F.col(name_col).alias("written_name")
-        ).agg(_n().alias("uses"))
-
-    pairs = side("departure_id", "departure_name").unionByName(side("return_id", "return_name"))
-    pairs = pairs.groupBy("station_id", "written_name").agg(F.sum("uses").alias("uses"))
+    ends = _trip_ends(trips, station_id=["departure_id", "return_id"], written_name=["departure_name", "return_name"])
+    pairs = ends.where("station_id is not null and written_name is not null") \
+        .groupBy("station_id", "written_name").agg(_n().alias("uses"))
     lookup = stations.select("station_id", F.col("name").alias("directory_name"), "name_sv")
     joined = join_lookup(pairs, lookup, "station_id").where(
         F.col("written_name") != F.col("directory_name")
@@ -203,17 +202,9 @@ def station_name_mismatch(trips: DataFrame, stations: DataFrame) -> DataFrame:
 
 def station_daily_counts(trips: DataFrame) -> DataFrame:
     """Departures by departure day and returns by return day per station id (null its own id)."""
-    dep_day = parse_wall_clock(F.col("departure")).cast("date")
-    ret_day = parse_wall_clock(F.col("return_time")).cast("date")
-    deps = trips.where(dep_day.isNotNull()).groupBy(
-        dep_day.alias("day"), F.col("departure_id").alias("station_id")
-    ).agg(_n().alias("departures"), F.lit(0).cast("bigint").alias("returns"))
-    rets = trips.where(ret_day.isNotNull()).groupBy(
-        ret_day.alias("day"), F.col("return_id").alias("station_id")
-    ).agg(F.lit(0).cast("bigint").alias("departures"), _n().alias("returns"))
-    return deps.unionByName(rets).groupBy("day", "station_id").agg(
-        F.sum("departures").alias("departures"), F.sum("returns").alias("returns")
-    )
+    day = [parse_wall_clock(F.col(c)).cast("date") for c in ("departure", "return_time")]
+    ends = _trip_ends(trips, day=day, station_id=["departure_id", "return_id"], **ENDS)
+    return ends.where("day is not null").groupBy("day", "station_id").agg(*[F.sum(c).alias(c) for c in ENDS])
 
 
 def station_flow_balance(trips: DataFrame) -> DataFrame:

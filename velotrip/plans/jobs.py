@@ -23,6 +23,7 @@ from velotrip.operators import events as E
 from velotrip.operators import metrics as M
 from velotrip.operators import quality as Q
 from velotrip.operators import temperatures
+from velotrip.operators.aggregates import daily_means
 from velotrip.operators.joins import join_lookup
 from velotrip.sinks import day_medians, metrics_table
 from velotrip.sinks import files as out
@@ -214,11 +215,7 @@ def dump_to_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = No
     months = os.path.join(target, "months")
     out.write_month_partitions(rows, months)
     zone = spark.read.parquet(months)
-    from velotrip.operators.aggregates import daily_stats
-
-    trips_like = zone.select(F.col("departure").cast("string").alias("departure"),
-                             "distance_m", "duration_s", "air_temp_c")
-    items = M.to_items(daily_stats(trips_like), M.clock_text(clock))
+    items = M.to_items(daily_means(zone.withColumn("day", F.col("departure").cast("date"))), M.clock_text(clock))
     table = os.path.join(target, "daily_metrics")
     metrics_table.create(T.daily_metrics(spark, data_dir), table)
     metrics_table.upsert(spark, table, items)
