@@ -65,29 +65,31 @@ def split_dumps(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFram
     for want of a time and the lines quarantined.
     """
     shared_dir(spark)
-    parsed = D.split_lines(lines).withColumn(
-        "chunk", F.floor(F.col("line_no") / LINES_PER_FILE)).checkpoint(eager=True)
-    dumps = D.headers(lines).select("file_name", "header")
-    record = F.col("status") == "record"
+    # Matching a line takes longer than writing and reading it, so it is done once, for all outputs.
+    staged = fresh_dir(spark, "split_lines")
+    D.split_lines(lines).withColumn("chunk", F.floor(F.col("line_no") / LINES_PER_FILE)).write.parquet(staged)
+    parsed = spark.read.parquet(staged)
+    counts = parsed.groupBy("file_name", "header", "status", "month_key", "chunk").agg(
+        F.count(F.lit(1)).alias("n"), F.min("departure_ts").alias("first"), F.max("departure_ts").alias("last")
+    ).checkpoint(eager=True)
+    dumps = D.headers(lines).select("file_name", "header").checkpoint(eager=True)
+    record, month = F.col("status") == "record", F.col("month_key")
     outputs = {
-        "months": (["month_key", "file_name", "chunk"], parsed.where(record & F.col("month_key").isNotNull())),
-        "quarantine": (["status", "file_name", "chunk"], parsed.where(~record)),
+        "months": (["month_key", "file_name", "chunk"], record & month.isNotNull()),
+        "quarantine": (["status", "file_name", "chunk"], ~record),
     }
-    for name, (parts, rows) in outputs.items():
+    for name, (parts, wanted) in outputs.items():
         path = os.path.join(out_dir, name)
-        # A partition of an earlier run gets a row without text, so that it is replaced in any case.
-        before = out.written_partitions(spark, path, parts).join(dumps, "file_name").checkpoint(eager=True)
-        rows = rows.select(*parts, "line_no", "header", "text").unionByName(
-            before.select(*parts, F.lit(None).cast("bigint").alias("line_no"), "header",
-                          F.lit(None).cast("string").alias("text")))
-        out.write_lines(rows, path, parts, "line_no")
-    counts = parsed.groupBy("file_name", "month_key").agg(
-        F.count_if(record & F.col("month_key").isNotNull()).alias("rows"),
-        F.count_if(record & F.col("month_key").isNull()).alias("dropped"),
-        F.count_if(~record).alias("quarantined"),
-        F.min("departure_ts").alias("first_departure"), F.max("departure_ts").alias("last_departure"),
-    )
-    report = dumps.select("file_name").join(counts, "file_name", "left").checkpoint(eager=True)
+        # A partition of an earlier run gets at least a header, so that it is replaced in any case.
+        before = out.written_partitions(spark, path, parts).join(dumps, "file_name")
+        files = counts.where(wanted).select(*parts, "header").unionByName(before.select(*parts, "header")) \
+            .withColumn("chunk", F.col("chunk").cast("bigint")).distinct().checkpoint(eager=True)
+        out.write_lines(parsed.where(wanted), files, path, parts, "line_no")
+    total = lambda which: F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0))
+    found = counts.groupBy("file_name", "month_key").agg(
+        total(record & month.isNotNull()).alias("rows"), total(record & month.isNull()).alias("dropped"),
+        total(~record).alias("quarantined"), F.min("first").alias("first_departure"), F.max("last").alias("last_departure"))
+    report = dumps.select("file_name").join(found, "file_name", "left").checkpoint(eager=True)
     report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "file_name").parquet(os.path.join(out_dir, "report"))
     dropped = report.agg(F.sum("dropped")).first()[0]
@@ -287,9 +289,7 @@ def export_popularity(counts: DataFrame, months: DataFrame, out_dir: str) -> Non
     for side, (name, header) in EXPORTS.items():
         lines = counts.where(F.col("side") == side).select(
             "month_key", "station_name", F.to_csv(F.struct("station_name", "trips"), {"escape": '"'}).alias("text"))
-        every = months.select("month_key", F.lit(None).cast("string").alias("station_name"),
-                              F.lit(None).cast("string").alias("text"))
-        out.write_lines(lines.unionByName(every).withColumn("header", F.lit(header)),
+        out.write_lines(lines, months.select("month_key", F.lit(header).alias("header")).distinct(),
                         os.path.join(out_dir, name), ["month_key"], "station_name")
 
 

@@ -9,7 +9,7 @@ writes and leaves the other months alone, so it never doubles rows.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -58,22 +58,24 @@ def move_files(spark: SparkSession, moves: list[tuple[str, str]]) -> None:
             old.toUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(old, new, overwrite)
 
 
-def write_lines(rows: DataFrame, path: str, parts: list[str], order: str) -> None:
+def write_lines(rows: DataFrame, headers: DataFrame, path: str, parts: list[str], order: str) -> None:
     """Write ready CSV lines as one file per partition, each starting with its own header.
 
-    ``rows`` holds the partition columns, an ``order`` column, ``header`` and ``text``; a row
-    without text only makes sure that its partition has a file.  Partitions in ``rows`` are
-    replaced, others stay.
+    ``rows`` holds the partition columns, an ``order`` column and ``text``; ``headers`` has one row,
+    with its ``header``, for every partition to write, those without rows too.  These partitions are
+    replaced, others stay.  The lines are shuffled and sorted once.
     """
     # Columns that can't be null keep Spark from sorting once more, without ``order``, before it writes.
-    rows = rows.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in parts],
-                       order, "header", "text")
-    first = F.row_number().over(Window.partitionBy(*parts).orderBy(order)) == 1
-    line = F.when(first, F.concat_ws("\n", "header", "text")).otherwise(F.col("text"))
+    names = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in parts]
+    first = headers.select(*names, F.lit(0).alias("place"), F.lit(None).cast(rows.schema[order].dataType).alias("order"),
+                           F.col("header").alias("value"))
+    lines = rows.select(*names, F.lit(1).alias("place"), F.col(order).alias("order"), F.col("text").alias("value"))
+    # A given number of tasks: merged by their size, few tasks would open all files one after another.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        rows.withColumn("value", line)
-        .where(F.col("value").isNotNull())
-        .sortWithinPartitions(*parts, order)
+        first.unionByName(lines)
+        .repartition(tasks, *parts)
+        .sortWithinPartitions(*parts, "place", "order")
         .select("value", *parts)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
