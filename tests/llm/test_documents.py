@@ -4,6 +4,7 @@ import collections
 import hashlib
 import os
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from velotrip.llm import (boosted_trees, decontamination, language_model, line_dedup, mixing, near_duplicates,
                           quality_model, quality_rules, queries, token_counts, toxicity)
+from velotrip.llm.labelled import labelled_sample
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, label int, _size int"
 
@@ -264,6 +266,54 @@ def test_gapped_insults_stay_close():
     assert toxicity.text_words(b"you b.l.o.c.k h e a d")[-1] == b"head"
 
 
+def test_gapped_insults_in_other_alphabets():
+    """Made-up Cyrillic sentences with and without an insult."""
+    r = random.Random(3)
+    plain = ["".join(r.choices("абвгежиклмнопрсту", k=r.randint(2, 8))) for _ in range(400)]
+    texts = []
+    for k in range(300):
+        w = r.choices(plain, k=20)
+        if k % 4 == 0:
+            w[5] = w[12] = "дубоголовый"
+        texts.append(" ".join(w).encode())
+    machine = toxicity.SubsequenceMachine(texts, np.arange(300) % 4 == 0)
+    words = toxicity.text_words("Дубоголовый дубxоголовый дубголовый д.у.б.о.г.о.л.о.в.ы.й столик погода".encode())
+    margins = machine.word_margins(words)
+    assert margins[:4].min() > 0 > margins[4:].max()
+
+
+def test_folded_kernel_equals_plain_one():
+    """Unit vectors of three-character subsequences, each worth less for every character that it skips."""
+    def plain(word):
+        text, found = f"<{word}<", {}
+        for i, j, k in combinations(range(len(text)), 3):
+            if k - i < toxicity.SPAN:
+                key = text[i] + text[j] + text[k]
+                found[key] = found.get(key, 0) + toxicity.DECAY ** (k - i - 2)
+        return found
+
+    words = ["abcd", "abxcd", "zzz", "a", "дуб"]
+    codes, weights = toxicity.subsequences([toxicity.one_byte_each(w.encode()) for w in words])
+    table = np.zeros((len(words), toxicity.SYMBOLS**3))
+    np.add.at(table, (np.arange(len(words))[:, None], codes), weights)
+    for a, row in zip(words, table):
+        for b, other in zip(words, table):
+            x, y = plain(a), plain(b)
+            want = sum(v * y.get(k, 0) for k, v in x.items())
+            assert (row @ other > 0) == (want > 0)
+            if "zzz" not in (a, b):  # with repeated subsequences, lengths are taken before these are added up
+                size = np.sqrt(sum(v * v for v in x.values()) * sum(v * v for v in y.values()))
+                assert row @ other == pytest.approx(want / size if size else 0)
+
+
+def test_sample_is_bounded_in_bytes(spark):
+    """Made-up texts of 100 bytes, and one that alone would take half the room."""
+    docs = spark.createDataFrame([(i, "x" * (100 if i else 5000)) for i in range(400)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic")
+    rows = labelled_sample(docs, labels, "toxic", 1000, 10_000).collect()
+    assert len(rows) == 100 and all(len(r.text) == 100 for r in rows)
+
+
 def test_harmless_long_words_stay_clean():
     """Made-up sentences with an insult, or with a clean identifier that resembles it far behind its start."""
     r = random.Random(2)

@@ -17,8 +17,9 @@ so that neither they nor long documents crowd into one task of the join.
 from __future__ import annotations
 
 import math
+from array import array
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -123,22 +124,37 @@ def piece_scores(words: DataFrame, vocabulary: str) -> dict[str, dict[str, float
     return scores
 
 
+class Prefixes:
+    """Numbers of all pieces of a vocabulary and of what begins them, shared by the lattices of all languages."""
+
+    def __init__(self, pieces: Iterable[str]):
+        # Names of bytes, as <0x0A>, aren't text.
+        text = [s for s in pieces if s and not s.startswith("<0x")]
+        self.numbers = {s: k for k, s in enumerate(sorted({s[:n] for s in text for n in range(1, len(s) + 1)}))}
+        self.longest = max(map(len, text), default=1)
+
+
 class Lattice:
     """Marginal probability of a word over all its segmentations into pieces."""
 
-    def __init__(self, scores: dict[str, float]):
-        self.scores = scores
-        # Probabilities of pieces, and 0 for what only begins one.  Names of bytes, as <0x0A>, aren't text.
-        pieces = {s: math.exp(x) for s, x in scores.items() if s and not s.startswith("<0x")}
-        self.steps = {s[:k]: 0.0 for s in pieces for k in range(1, len(s))} | pieces
-        self.longest = max(map(len, pieces), default=1)
+    def __init__(self, scores: dict[str, float], prefixes: Prefixes | None = None):
+        self.prefixes = prefixes or Prefixes(scores)
+        # Probabilities of pieces, and 0 for what only begins one.
+        self.steps = array("d", bytes(8 * len(self.prefixes.numbers)))
+        self.scores = {}
+        for piece, score in scores.items():
+            at = self.prefixes.numbers.get(piece)
+            if at is None:  # a byte, or the end of a word
+                self.scores[piece] = score
+            else:
+                self.steps[at] = math.exp(score)
 
     def spelled(self, char: str) -> float:
         """A character without a piece of its own is built from its bytes."""
         return math.exp(sum(self.scores.get(f"<0x{b:02X}>", -12.0) for b in char.encode()))
 
     def log_probability(self, word: str) -> float:
-        text, steps, longest = SPACE + word, self.steps, self.longest
+        text, steps, number, longest = SPACE + word, self.steps, self.prefixes.numbers.get, self.prefixes.longest
         n = len(text)
         reach = [0.0] * (n + 1)
         reach[0], scale = 1.0, 0.0
@@ -152,13 +168,13 @@ class Lattice:
                     reach[i:i + longest + 1] = [x / most for x in ahead]
                     scale += math.log(most)
                     here = reach[i]
-            reach[i + 1] += here * (steps.get(text[i]) or self.spelled(text[i]))
+            at = number(text[i])
+            reach[i + 1] += here * (at is not None and steps[at] or self.spelled(text[i]))
             for j in range(i + 2, min(n, i + longest) + 1):
-                p = steps.get(text[i:j])
-                if p is None:
+                at = number(text[i:j])
+                if at is None:
                     break
-                if p:
-                    reach[j] += here * p
+                reach[j] += here * steps[at]
         return math.log(reach[n]) + scale + self.scores[""]
 
 
@@ -170,7 +186,10 @@ def score_words(words: DataFrame, scores: dict[str, dict[str, float]], sizes: di
     spelled with the pieces of the one that has the most.
     """
     usual = max(scores, key=lambda lang: sizes[lang][0], default=None)
-    spread = words.sparkSession.sparkContext.broadcast({lang: Lattice(found) for lang, found in scores.items()})
+    # Each language has a number a prefix; the prefixes themselves are sent once.
+    prefixes = Prefixes(set().union(*scores.values()))
+    spread = words.sparkSession.sparkContext.broadcast(
+        {lang: Lattice(found, prefixes) for lang, found in scores.items()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattices = spread.value

@@ -24,6 +24,8 @@ from velotrip.llm.texts import held_out, map_texts
 
 # Labelled documents and words the machine is fitted on, and landmarks, at most.
 TRAINING_DOCS, TRAINING_WORDS, LANDMARKS = 6_000, 4_000, 200
+# Bytes of text in all that the machine is fitted on, at most.
+TRAINING_BYTES = 60_000_000
 TOXIC_FROM = 0.3
 # The machine is fitted again so often, each time with so many more clean words that looked toxic.
 ROUNDS, HARD_WORDS = 3, 800
@@ -31,10 +33,11 @@ DECAY, SPAN = 0.6, 6
 # A longer run of characters is scored in overlapping parts.
 PART = 24
 
-# Letters, digits, other bytes; 0 pads. Punctuation inside words is taken out before.
-SYMBOLS = 32
-CODES = np.array([c - 96 if 97 <= c <= 122 else 27 if 48 <= c <= 57 else 28 + c % 3 for c in range(256)], np.int32)
-EDGE = 31
+# Latin letters, digits, other characters; 0 pads. Punctuation inside words is taken out before.
+# 35 symbols tell the letters of any one other alphabet apart.
+SYMBOLS = 64
+CODES = np.array([c - 96 if 97 <= c <= 122 else 27 if 48 <= c <= 57 else 28 + c % 35 for c in range(256)], np.int32)
+EDGE = 63
 PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 # Single characters with spaces between them are read as one word.
 SPACED = re.compile(rb"(?<!\S)\S(?: \S){3,}(?!\S)")
@@ -45,9 +48,17 @@ WORST = 4
 STEPS = [(j, k, DECAY ** (k - 2)) for j, k in combinations(range(1, SPAN), 2)]
 
 
+def one_byte_each(text: bytes) -> bytes:
+    """The text in lower case with one byte a character; those outside ASCII share the upper 128 values."""
+    if text.isascii():
+        return text.lower()
+    points = np.frombuffer(text.decode("utf-8", "replace").lower().encode("utf-32-le", "replace"), np.uint32)
+    return np.where(points < 128, points, 128 + points % 128).astype(np.uint8).tobytes()
+
+
 def text_words(text: bytes) -> list[bytes]:
-    """Lower-case words without punctuation; spaced-out words are joined."""
-    text = text.lower().translate(None, PUNCTUATION)
+    """Lower-case words without punctuation, one byte a character; spaced-out words are joined."""
+    text = one_byte_each(text).translate(None, PUNCTUATION)
     words = text.split()
     words += [m.group().replace(b" ", b"") for m in SPACED.finditer(text)]
     return words
@@ -126,14 +137,18 @@ class SubsequenceMachine:
         some = lambda rows: rows[::max(1, -(-len(rows) // (LANDMARKS // 2)))]
         marks = np.concatenate([some(np.flatnonzero(y > 0)), some(np.flatnonzero(y < 0))])
         codes, weights = subsequences([words[i] for i in marks])
-        table = np.zeros((len(marks), SYMBOLS**3))
-        np.add.at(table, (np.arange(len(marks))[:, None], codes), weights)
+        # Columns for the landmarks' own subsequences; all others share the last, which stays 0.
+        used, at = np.unique(codes, return_inverse=True)
+        table = np.zeros((len(marks), len(used) + 1))
+        np.add.at(table, (np.arange(len(marks))[:, None], at.reshape(codes.shape)), weights)
+        column = np.full(SYMBOLS**3, len(used))
+        column[used] = np.arange(len(used))
         values, vectors = np.linalg.eigh(table @ table.T)
         usable = values > 1e-6 * values.max()
         basis = (vectors[:, usable] / np.sqrt(values[usable])).T @ table
-        x = np.concatenate([self._project(words[i:i + 100], basis) for i in range(0, len(words), 100)])
+        x = np.concatenate([self._project(words[i:i + 100], basis, column) for i in range(0, len(words), 100)])
         w, self.bias = fit_hinge(x, y)
-        self.weights = w @ basis
+        self.weights = (w @ basis)[column]
         self.known = {}
 
     def _calibrate(self, texts: list[bytes], toxic: np.ndarray) -> None:
@@ -150,9 +165,9 @@ class SubsequenceMachine:
         self.slopes = w
 
     @staticmethod
-    def _project(words: list[bytes], basis: np.ndarray) -> np.ndarray:
+    def _project(words: list[bytes], basis: np.ndarray, column: np.ndarray) -> np.ndarray:
         codes, weights = subsequences(words)
-        return np.stack([basis[:, c] @ v for c, v in zip(codes, weights)])
+        return np.stack([basis[:, c] @ v for c, v in zip(column[codes], weights)])
 
     def word_margins(self, words: list[bytes]) -> np.ndarray:
         """Margins of words; those longer than ``PART`` count as their worst part."""
@@ -214,10 +229,10 @@ def fit_hinge(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int =
 def score_toxicity(docs: DataFrame, labels: DataFrame, toxic_from: float = TOXIC_FROM) -> DataFrame:
     """doc_id, held_out, score (0 to 1, higher is more toxic) and predicted, per row of ``docs``.
 
-    Fitted on at most ``TRAINING_DOCS`` labelled documents outside the held-out share; every document is
-    then scored in place.  Null and empty texts get the lowest score; other columns are ignored.
+    Fitted on at most ``TRAINING_DOCS`` labelled documents outside the held-out share, with at most
+    ``TRAINING_BYTES`` of text in all; every document is then scored in place.  Null and empty texts get the lowest score; other columns are ignored.
     """
-    sample = labelled_sample(docs, labels, "toxic", TRAINING_DOCS).orderBy("doc_id", "text").toPandas()
+    sample = labelled_sample(docs, labels, "toxic", TRAINING_DOCS, TRAINING_BYTES).orderBy("doc_id", "text").toPandas()
     machine = SubsequenceMachine([(t or "").encode() for t in sample["text"]], sample["label"].to_numpy(float))
     shared = docs.sparkSession.sparkContext.broadcast(machine)
     scored = map_texts(docs, lambda texts: [shared.value.score(texts)], "score double")
