@@ -8,6 +8,7 @@ import pytest
 
 from velotrip.operators import events as E
 from velotrip.operators import metrics as M
+from velotrip.operators import models
 from velotrip.plans import jobs, reports
 from velotrip.sources import tables as T
 
@@ -93,3 +94,20 @@ def test_csv_scan_typed(spark, tmp_path):
         ("d.csv", 3, None, None, None, None, None, None, None, 5.0, None)]
     held_back = spark.read.parquet(str(tmp_path / "out" / "quarantine")).select("line_no").collect()
     assert sorted(r.line_no for r in held_back) == [4, 5]
+
+
+def test_usage_clusters_are_named_by_their_demand(spark):
+    """Two stations used on the way to work, two at weekends, and a large one used all week."""
+    weekdays = [f"2020-05-{d:02} {h}" for d in (4, 5, 6, 7, 8, 11, 12, 13, 14, 15) for h in ("08:15:00", "16:30:00")]
+    weekends = [f"2020-05-{d:02} {h}" for d in (2, 3, 9, 10, 16, 17, 23, 24, 30, 31) for h in ("12:00:00", "13:59:59")]
+    always = [f"2020-05-{d:02} {h:02}:00:00" for d in range(4, 18) for h in range(6, 22)]
+    used = {1: weekdays, 2: weekdays, 3: weekends, 4: weekends, 5: always}
+    rows = [(1, n, text, None, station, None, None, None, None, None, None)
+            for station, texts in used.items() for n, text in enumerate([*texts, "NA"])]
+    stations = spark.createDataFrame([(s, f"s{s}") for s in (1, 2, 3, 4, 9)], "station_id bigint, name string")
+    found = models.station_usage_clusters(spark.createDataFrame(rows, T.TRIPS_SCHEMA), stations, k=3).collect()
+    assert {(r.station_id, r.name, r.departures, r.profile) for r in found} == {
+        (1, "s1", 20, "commuter"), (2, "s2", 20, "commuter"), (3, "s3", 20, "leisure"), (4, "s4", 20, "leisure"),
+        (5, None, 224, "hub")}
+    cluster = {r.station_id: r.cluster for r in found}
+    assert cluster[1] == cluster[2] and cluster[3] == cluster[4] and len(set(cluster.values())) == 3
