@@ -22,6 +22,12 @@ TRIP_VALUE_COLUMNS = [
 ]
 
 
+# Columns that bring copies of a trip together; measures are left out, since zero and NaN have several forms.
+MEETING_COLUMNS = ["file_id", "departure", "return_time", "departure_id", "return_id"]
+# Trips that one task groups, which bounds its memory however many there are.
+TRIPS_PER_TASK = 500_000
+
+
 def departure_status(trips: DataFrame) -> DataFrame:
     """Trips with ``departure_ts`` and ``status`` ('missing', 'invalid' or 'ok')."""
     ts = parse_wall_clock(F.col("departure"))
@@ -61,6 +67,18 @@ def split_quarantine(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
+def copies_together(trips: DataFrame) -> DataFrame:
+    """The same trips, dealt so that copies meet in one task and no task gets more as the table grows.
+
+    Hardly any trip has a copy, so grouping before the shuffle would hold nearly all rows of a task
+    in memory and save none.  Grouping dealt trips needs no further shuffle.
+    """
+    tasks = -(-trips.count() // TRIPS_PER_TASK)
+    if tasks > int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return trips.repartition(tasks, *MEETING_COLUMNS)
+    return trips.repartition(*MEETING_COLUMNS)
+
+
 def trip_copies(trips: DataFrame) -> DataFrame:
     """One row per group of copies within a file: smallest line_no and the group size.
 
@@ -74,7 +92,7 @@ def trip_copies(trips: DataFrame) -> DataFrame:
 
 def dedup_trips(trips: DataFrame) -> DataFrame:
     """The trips table with each group of copies collapsed to its first line."""
-    return trip_copies(trips).select(
+    return trip_copies(copies_together(trips)).select(
         "file_id", "line_no", *TRIP_VALUE_COLUMNS
     )
 
@@ -94,7 +112,7 @@ def trip_quality_report(trips: DataFrame) -> DataFrame:
     def missing(c):
         return c.isNull() | F.isnan(c)
 
-    distinct_rows = trips.groupBy("file_id", "line_no", *TRIP_VALUE_COLUMNS).agg(_n().alias("_c"))
+    distinct_rows = copies_together(trips).groupBy("file_id", "line_no", *TRIP_VALUE_COLUMNS).agg(_n().alias("_c"))
     trips_groups = distinct_rows.groupBy("file_id", *TRIP_VALUE_COLUMNS).agg(
         F.sum("_c").alias("_rows"), _n().alias("_distinct_rows")
     )
