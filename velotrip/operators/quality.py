@@ -179,7 +179,7 @@ def clean_trips(trips: DataFrame, stations: DataFrame) -> tuple[DataFrame, Obser
     (no readable departure), the second ``kept``.
     """
     seen, kept = Observation("trips read"), Observation("trips kept")
-    timed = with_departure(trips).observe(
+    timed = with_departure(copies_together(trips)).observe(
         seen, _n().alias("read"), F.count_if(F.col("departure_ts").isNull()).alias("quarantined"))
     once = trip_copies(timed.where("departure_ts is not null")).withColumn("departure_ts", parse_wall_clock(F.col("departure")))
     for side in ("departure", "return"):
